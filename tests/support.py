@@ -86,10 +86,11 @@ def compare(spark_df, con, sql: str, tol: float = 1e-6, columns=None) -> None:
     """Assert that the DataFrame and the SQL give the same multiset of rows."""
     columns = columns or spark_df.columns
     got = rows_of([r.asDict(recursive=True) for r in spark_df.collect()], columns)
-    ref_df = con.execute(sql).df()
-    missing = [c for c in columns if c not in ref_df.columns]
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    missing = [c for c in columns if c not in names]
     assert not missing, f"reference lacks columns {missing}"
-    want = rows_of(ref_df.to_dict("records"), columns)
+    want = rows_of([dict(zip(names, r)) for r in cur.fetchall()], columns)
     assert len(got) == len(want), f"row counts differ: {len(got)} vs {len(want)}"
     for g, w in zip(got, want):
         assert close(g, w, tol), f"row differs:\n got  {g}\n want {w}"
