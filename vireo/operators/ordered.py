@@ -72,7 +72,7 @@ def bucketed_scan(
         out = out.withColumn(name, F.col(f"__o_{name}") + F.col(f"__l_{name}"))
     for name in fills:
         out = out.withColumn(name, F.coalesce(F.col(f"__l_{name}"), F.col(f"__o_{name}")))
-    drop = [c for c in out.columns if c.startswith("__")]
+    drop = [c for c in out.columns if c[:4] in ("__v_", "__l_", "__t_", "__o_")]
     return out.drop(*drop)
 
 
