@@ -8,11 +8,8 @@ from vireo.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    s = local_session(cores=8, shuffle_partitions=8, app="vireo-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="vireo-test-ckpt-")
-        s.conf.set("spark.checkpoint.dir", folder)
-        s.sparkContext.setCheckpointDir(folder)
+    s = local_session(cores=8, shuffle_partitions=8, app="vireo-tests",
+                      checkpoint_dir=tempfile.mkdtemp(prefix="vireo-test-ckpt-"))
     yield s
     s.stop()
 

@@ -27,9 +27,12 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "vireo") -> SparkSession:
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "vireo",
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """A local session with the settings above, for tests and single-machine runs."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -45,18 +48,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir``; a local-mode session without it gets a fresh
     temporary folder, which is then registered so later calls agree.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if root:
+        if root.startswith("file:"):
+            root = root[len("file:"):]
         return root
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     root = tempfile.mkdtemp(prefix="vireo-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir() or root
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
