@@ -15,7 +15,6 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -267,27 +266,48 @@ def confusion(pred: DataFrame, true: str = "activity", predicted: str = "predict
         "true_label", "predicted_label", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
 
 
-def classification_metrics(pred: DataFrame, true: str = "activity", predicted: str = "predicted") -> DataFrame:
-    """Per label of the union: precision, recall, F1 (0 on a zero divisor) and support;
-    a NULL-label row holds the plain means; accuracy repeats on every row."""
-    cm = confusion(pred, true, predicted)
-    per = cm.groupBy(F.col("true_label").alias("label")).agg(
-        F.sum(F.when(F.col("true_label") == F.col("predicted_label"), F.col("count")).otherwise(0)).alias("tp"),
-        F.sum("count").alias("support"),
-    ).join(cm.groupBy(F.col("predicted_label").alias("label")).agg(F.sum("count").alias("npred")), on="label")
+def label_statistics(pred: DataFrame, by: Sequence[str] = (), true: str = "activity",
+                     predicted: str = "predicted") -> DataFrame:
+    """Per group of ``by`` and label of the union of true and predicted labels: tp,
+    support, predicted count, precision, recall and F1 (0 on a zero divisor).
+
+    Every prediction row is counted once as its true label and once as its predicted
+    label, so one aggregation covers the union of labels without a join."""
+    by = list(by)
+    hit = (F.col(true) == F.col(predicted)).cast("long")
+    as_true = F.struct(F.col(true).cast("int").alias("label"), hit.alias("tp"), F.lit(1).cast("long").alias("support"),
+                       F.lit(0).cast("long").alias("npred"))
+    as_pred = F.struct(F.col(predicted).cast("int").alias("label"), F.lit(0).cast("long").alias("tp"),
+                       F.lit(0).cast("long").alias("support"), F.lit(1).cast("long").alias("npred"))
+    per = (pred.select(*by, F.explode(F.array(as_true, as_pred)).alias("__e"))
+           .groupBy(*by, F.col("__e.label").alias("label"))
+           .agg(F.sum("__e.tp").alias("tp"), F.sum("__e.support").alias("support"), F.sum("__e.npred").alias("npred")))
     p = F.when(F.col("npred") == 0, 0.0).otherwise(F.col("tp") / F.col("npred"))
     r = F.when(F.col("support") == 0, 0.0).otherwise(F.col("tp") / F.col("support"))
-    per = per.select("label", p.alias("precision"), r.alias("recall"), "support", "tp")
-    per = per.withColumn("f1", F.when(F.col("precision") + F.col("recall") == 0, 0.0).otherwise(
+    per = per.select(*by, "label", "tp", "support", p.alias("precision"), r.alias("recall"))
+    return per.withColumn("f1", F.when(F.col("precision") + F.col("recall") == 0, 0.0).otherwise(
         2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall"))))
-    totals = per.agg((F.sum("tp") / F.sum("support")).alias("accuracy"))
-    macro = per.agg(
+
+
+def classification_metrics(pred: DataFrame, true: str = "activity", predicted: str = "predicted") -> DataFrame:
+    """Per label of the union: precision, recall, F1 (0 on a zero divisor) and support;
+    a NULL-label row holds the plain means; accuracy repeats on every row."""
+    per = label_statistics(pred, (), true, predicted)
+    w = Window.partitionBy()
+    per = per.withColumn("accuracy", F.sum("tp").over(w) / F.sum("support").over(w))
+    macro = per.groupBy().agg(
         F.lit(None).cast("int").alias("label"), F.avg("precision").alias("precision"), F.avg("recall").alias("recall"),
-        F.avg("f1").alias("f1"), F.sum("support").alias("support"),
+        F.avg("f1").alias("f1"), F.sum("support").alias("support"), F.first("accuracy").alias("accuracy"),
     )
-    rows = per.select("label", "precision", "recall", "f1", "support").unionByName(macro)
-    return rows.crossJoin(F.broadcast(totals)).select(
-        F.col("label").cast("int"), "precision", "recall", "f1", F.col("support").cast("long"), "accuracy")
+    rows = per.select("label", "precision", "recall", "f1", "support", "accuracy").unionByName(macro)
+    return rows.select(F.col("label").cast("int"), "precision", "recall", "f1", F.col("support").cast("long"),
+                       "accuracy")
+
+
+def macro_f1_by(pred: DataFrame, by: Sequence[str], true: str = "activity", predicted: str = "predicted") -> DataFrame:
+    """Macro F1 and accuracy per group of ``by`` (for example per neighbour count)."""
+    per = label_statistics(pred, by, true, predicted)
+    return per.groupBy(*by).agg(F.avg("f1").alias("f1"), (F.sum("tp") / F.sum("support")).alias("accuracy"))
 
 
 def macro_f1(pred: DataFrame) -> float:
@@ -295,6 +315,18 @@ def macro_f1(pred: DataFrame) -> float:
     return float(row["f1"]) if row and row["f1"] is not None else 0.0
 
 
+def knn_vote_by_k(neighbours: DataFrame, labels: DataFrame, k_values: Sequence[int],
+                  label: str = "activity") -> DataFrame:
+    """Majority label of the first k neighbours for every k in ``k_values`` at once: each
+    neighbour of rank r votes in every k >= r. A tie goes to the smallest label."""
+    ks = F.array(*[F.lit(int(k)) for k in sorted(set(k_values))])
+    lab = labels.select(F.col("recording_id").alias("nb_recording_id"), F.col("window_id").alias("nb_window_id"),
+                        F.col(label).alias("__nl"))
+    nb = neighbours.join(lab, on=["nb_recording_id", "nb_window_id"])
+    return (nb.select(*WINDOW_ID, "__nl", F.explode(F.filter(ks, lambda k: k >= F.col("rank"))).alias("k"))
+            .groupBy(*WINDOW_ID, "k").agg(F.mode("__nl", True).alias("predicted")))
+
+
 # ---------------------------------------------------------------------------------
 # ReliefF, SMOTE, k-means
 # ---------------------------------------------------------------------------------
@@ -363,19 +395,131 @@ def smote(train: DataFrame, target: int, k: int = 5, per_row: int = 1, seed: int
     return originals.unionByName(synth)
 
 
+_MASK64 = np.uint64(0xFFFFFFFFFFFFFFFF)
+
+
+def _unit_draw(h: np.ndarray, salt: int) -> np.ndarray:
+    """Uniform numbers in (0, 1) from 64-bit row hashes and a salt (splitmix64 mixing):
+    the same rows draw the same numbers in a retried task."""
+    with np.errstate(over="ignore"):
+        z = h.astype(np.uint64) + np.uint64((salt * 0x9E3779B97F4A7C15) & 0xFFFFFFFFFFFFFFFF)
+        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        z = z ^ (z >> np.uint64(31))
+    return ((z >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
+
+
+def _seed_step(cols: list[str], centres: list[list[list[float]]], salt: int):
+    """Per Arrow batch and start, the row with the largest k-means++ key: ``u`` for the
+    first centre, ``log(u) / d2`` (squared distance to the start's centres) after."""
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[cols].to_numpy(dtype=np.float64)
+            rows = []
+            for s_i, cs in enumerate(centres):
+                u = _unit_draw(pdf["__h"].to_numpy(), salt * 1000 + s_i)
+                if cs:
+                    d2 = ((x[:, None, :] - np.asarray(cs)[None, :, :]) ** 2).sum(axis=2).min(axis=1)
+                    with np.errstate(divide="ignore"):
+                        key = np.where(d2 > 0, np.log(u) / np.where(d2 > 0, d2, 1.0), -np.inf)
+                else:
+                    key = u
+                i = int(np.argmax(key))
+                if np.isfinite(key[i]):
+                    rows.append((s_i, float(key[i]), *map(float, x[i])))
+            if rows:
+                yield pd.DataFrame(rows, columns=["s", "key", *cols])
+    return run
+
+
+def _lloyd_step(cols: list[str], centres: np.ndarray):
+    """Per partition: for every (start, cluster) the count, coordinate sums and squared
+    distances of the rows nearest to that centre (first centre on a tie), accumulated
+    over the partition's Arrow batches and emitted once."""
+    n_starts, k, _ = centres.shape
+
+    def run(batches):
+        n = np.zeros((n_starts, k))
+        d2 = np.zeros((n_starts, k))
+        sums = np.zeros((n_starts, k, len(cols)))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[cols].to_numpy(dtype=np.float64)
+            d = ((x[:, None, None, :] - centres[None, :, :, :]) ** 2).sum(axis=3)
+            idx = d.argmin(axis=2)
+            best = np.take_along_axis(d, idx[:, :, None], axis=2)[:, :, 0]
+            for s_i in range(n_starts):
+                lab = idx[:, s_i]
+                n[s_i] += np.bincount(lab, minlength=k)
+                d2[s_i] += np.bincount(lab, weights=best[:, s_i], minlength=k)
+                for j in range(len(cols)):
+                    sums[s_i, :, j] += np.bincount(lab, weights=x[:, j], minlength=k)
+        s_idx, c_idx = np.meshgrid(np.arange(n_starts), np.arange(k), indexing="ij")
+        out = {"s": s_idx.ravel(), "c": c_idx.ravel(), "n": n.ravel().astype(np.int64), "d2": d2.ravel()}
+        for j, c in enumerate(cols):
+            out[c] = sums[:, :, j].ravel()
+        yield pd.DataFrame(out)
+    return run
+
+
 def kmeans_best(points: DataFrame, cols: Sequence[str], k: int = 5, starts: int = 10, seed: int = 42,
-                max_iter: int = 50) -> tuple[list[list[float]], float]:
-    """Centres of the best of ``starts`` seeded k-means++ (k-means||) runs by within-
-    cluster sum of squares. The points are cached once for all runs."""
-    vecs = points.select(array_to_vector(F.array(*[F.col(c) for c in cols])).alias("v")).cache()
-    best = None
-    for i in range(starts):
-        model = KMeans(k=k, seed=seed + i, featuresCol="v", maxIter=max_iter, tol=1e-9).fit(vecs)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[1]:
-            best = ([list(map(float, c)) for c in model.clusterCenters()], cost)
-    vecs.unpersist()
-    return best
+                max_iter: int = 100, tol: float = 1e-9) -> tuple[list[list[float]], float]:
+    """Centres of the best of ``starts`` k-means++-seeded Lloyd runs by within-cluster
+    sum of squares.
+
+    All starts advance together over one cached copy of the points. Seeding takes k
+    passes: each start draws its next centre with probability proportional to the
+    squared distance (the largest ``log(u) / d2`` key, with ``u`` from a row hash, so
+    retries draw alike). Every Lloyd step is one pass in which each Arrow batch reports,
+    per (start, cluster), the count and sums of its nearest rows; Spark adds those up.
+    Only centres (starts x k x dims numbers) reach the driver. An empty cluster keeps
+    its previous centre."""
+    cols = list(cols)
+    pts = points.select(*[F.col(c).cast("double").alias(c) for c in cols]).select(
+        *cols, F.xxhash64(*cols, F.lit(seed)).alias("__h"))
+    spread = pts.sparkSession.sparkContext.defaultParallelism
+    if pts.rdd.getNumPartitions() < spread:
+        pts = pts.repartition(spread)
+    pts = pts.persist()
+    coord_types = ", ".join(f"{c} double" for c in cols)
+
+    centres: list[list[list[float]]] = [[] for _ in range(starts)]
+    for j in range(k):
+        picks = (pts.mapInPandas(_seed_step(cols, centres, seed + j), f"s int, key double, {coord_types}")
+                 .groupBy("s").agg(F.max_by(F.struct(*cols), "key").alias("p")).collect())
+        got = {r["s"]: list(r["p"]) for r in picks}
+        if not got and j == 0:
+            pts.unpersist()
+            return [], 0.0
+        for s_i in range(starts):
+            centres[s_i].append(got.get(s_i, centres[s_i][-1] if centres[s_i] else None))
+    cur = np.asarray(centres, dtype=np.float64)
+
+    def step(c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows = (pts.mapInPandas(_lloyd_step(cols, c), f"s int, c int, n long, d2 double, {coord_types}")
+                .groupBy("s", "c").agg(F.sum("n").alias("n"), F.sum("d2").alias("d2"),
+                                       *[F.sum(x).alias(x) for x in cols]).collect())
+        new = c.copy()
+        cost = np.zeros(starts)
+        for r in rows:
+            cost[r["s"]] += r["d2"]
+            if r["n"]:
+                new[r["s"], r["c"]] = [r[x] / r["n"] for x in cols]
+        return new, cost
+
+    for _ in range(max_iter):
+        new, _cost = step(cur)
+        shift = float(np.abs(new - cur).max())
+        cur = new
+        if shift <= tol:
+            break
+    _, cost = step(cur)
+    pts.unpersist()
+    best = int(np.argmin(cost))
+    return cur[best].tolist(), float(cost[best])
 
 
 def nearest_centre(cols: Sequence[str], centres: Sequence[Sequence[float]]) -> tuple[Column, Column]:

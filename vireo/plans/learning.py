@@ -99,11 +99,12 @@ def knn_tune_k(spark: SparkSession, tables_dir: str, k_values: tuple[int, ...] =
     train = std.where(F.col("split") == "train")
     val = std.where(F.col("split") == "validation")
     test = std.where(F.col("split") == "test")
-    nbs = L.knn_join(val, train, max(k_values)).cache()
-    scores = []
-    for k in k_values:
-        pred = val.join(L.knn_vote(nbs, std, k=k), on=["recording_id", "window_id"])
-        scores.append((k, L.macro_f1(pred)))
+    nbs = L.knn_join(val, train, max(k_values))
+    votes = L.knn_vote_by_k(nbs, std, k_values)
+    truth = val.select("recording_id", "window_id", "activity")
+    per_k = {r["k"]: float(r["f1"]) for r in L.macro_f1_by(votes.join(truth, on=["recording_id", "window_id"]),
+                                                          ["k"]).collect()}
+    scores = [(k, per_k.get(k, 0.0)) for k in k_values]
     best_k = sorted(scores, key=lambda kv: (-kv[1], kv[0]))[0][0]
     refs = std.where(F.col("split") != "test")
     tpred = test.join(L.knn_vote(L.knn_join(test, refs, best_k), std), on=["recording_id", "window_id"])
