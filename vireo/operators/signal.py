@@ -172,10 +172,14 @@ def temporal_features(windows: DataFrame, keys: tuple[str, ...] = ("recording_id
 def correlation_features(windows: DataFrame, keys: tuple[str, ...] = ("recording_id", "window_id")) -> DataFrame:
     """Nine Pearson correlations per window; 0 when either side is constant."""
     w = with_magnitudes(windows.select(*keys, *SENSOR_CHANNELS))
+    used = sorted({c for pair in FX.CORRELATION_PAIRS for c in pair})
+    # Means first, as their own columns: inside the element lambdas below they are then
+    # read, not re-summed for every element.
+    w = w.select(*keys, *used, *[(_sum(F.col(c)) / F.size(c)).alias(f"__m_{c}") for c in used])
 
     def r(a: str, b: str) -> Column:
         n = F.size(a)
-        ma, mb = _sum(F.col(a)) / n, _sum(F.col(b)) / n
+        ma, mb = F.col(f"__m_{a}"), F.col(f"__m_{b}")
         cov = _sum(F.zip_with(a, b, lambda x, y: (x - ma) * (y - mb))) / n
         va = _sum(F.transform(a, lambda x: (x - ma) * (x - ma))) / n
         vb = _sum(F.transform(b, lambda y: (y - mb) * (y - mb))) / n
