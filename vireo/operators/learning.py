@@ -531,3 +531,58 @@ def nearest_centre(cols: Sequence[str], centres: Sequence[Sequence[float]]) -> t
     for i in reversed(range(len(ds))):
         idx = F.when(ds[i] == best, F.lit(i)).otherwise(idx)
     return idx, best
+
+
+# ---------------------------------------------------------------------------------
+# Scenario pieces: neighbour-count tuning, PCA projection, feature selection
+# ---------------------------------------------------------------------------------
+
+
+def tune_k(split_vectors: DataFrame, k_values: Sequence[int], label: str = "activity") -> dict:
+    """Validation macro F1 per k against train, the best k (smallest on a tie), and the
+    test accuracy and macro F1 of that k against train plus validation.
+
+    ``split_vectors`` holds recording_id, window_id, ``label``, split and features."""
+    train = split_vectors.where(F.col("split") == "train")
+    val = split_vectors.where(F.col("split") == "validation")
+    test = split_vectors.where(F.col("split") == "test")
+    votes = knn_vote_by_k(knn_join(val, train, max(k_values)), split_vectors, k_values, label=label)
+    truth = val.select(*WINDOW_ID, label)
+    per_k = {r["k"]: float(r["f1"])
+             for r in macro_f1_by(votes.join(truth, on=list(WINDOW_ID)), ["k"], true=label).collect()}
+    scores = [(int(k), per_k.get(k, 0.0)) for k in k_values]
+    best_k = sorted(scores, key=lambda kv: (-kv[1], kv[0]))[0][0]
+    refs = split_vectors.where(F.col("split") != "test")
+    tpred = test.join(knn_vote(knn_join(test, refs, best_k), split_vectors, label=label), on=list(WINDOW_ID))
+    m = classification_metrics(tpred, true=label).where(F.col("label").isNull()).first()
+    acc, f1 = (m["accuracy"], m["f1"]) if m else (None, None)
+    return {"scores": scores, "best_k": best_k, "test_accuracy": acc, "test_f1": f1}
+
+
+def pca_components(train: DataFrame, vec: str = "features", threshold: float = 0.9) -> list[list[float]]:
+    """Principal axes (one list per kept component) reaching ``threshold`` of the
+    variance of the training rows; the d x d covariance is computed distributed."""
+    d = len(train.select(vec).first()[0])
+    model = PCA(k=d, inputCol="v", outputCol="p").fit(train.select(array_to_vector(vec).alias("v")))
+    shares = [float(x) for x in model.explainedVariance.toArray()]
+    total = sum(shares) or 1.0
+    keep, cum = 0, 0.0
+    for s in shares:
+        keep += 1
+        cum += s / total
+        if cum >= threshold - 1e-12:
+            break
+    pc = model.pc.toArray()
+    return [[float(pc[i, j]) for i in range(d)] for j in range(keep)]
+
+
+def project(df: DataFrame, axes: Sequence[Sequence[float]], vec: str = "features") -> DataFrame:
+    """Replace ``vec`` by its coordinates on the given axes."""
+    coords = [F.aggregate(F.zip_with(F.col(vec), F.array(*[F.lit(float(x)) for x in axis]), lambda a, b: a * b),
+                          F.lit(0.0), lambda acc, x: acc + x) for axis in axes]
+    return df.withColumn(vec, F.array(*coords))
+
+
+def select_positions(df: DataFrame, positions: Sequence[int], vec: str = "features") -> DataFrame:
+    """Keep the given 0-based positions of ``vec``, in the given order."""
+    return df.withColumn(vec, F.array(*[F.col(vec)[int(p)] for p in positions]))
