@@ -133,3 +133,42 @@ def test_metrics_follow_confusion(spark):
     metrics = {m.label: m for m in learning.classification_metrics(spark, folder).collect()}
     acc = sum(v for (t, p), v in pairs.items() if t == p) / len(preds)
     assert all(m.accuracy == pytest.approx(acc) for m in metrics.values())
+
+
+CORR = {
+    "corr_acc_xy": ("acc_x", "acc_y"), "corr_acc_xz": ("acc_x", "acc_z"), "corr_acc_yz": ("acc_y", "acc_z"),
+    "corr_gyro_xy": ("gyro_x", "gyro_y"), "corr_gyro_xz": ("gyro_x", "gyro_z"), "corr_gyro_yz": ("gyro_y", "gyro_z"),
+    "corr_acc_gyro": ("acc_mag", "gyro_mag"), "corr_acc_mag": ("acc_mag", "mag_mag"),
+    "corr_gyro_mag": ("gyro_mag", "mag_mag"),
+}
+
+
+def _pearson(a: np.ndarray, b: np.ndarray) -> float:
+    da, db = a - a.mean(), b - b.mean()
+    va, vb = (da ** 2).mean(), (db ** 2).mean()
+    if va == 0 or vb == 0:
+        return 0.0
+    return float((da * db).mean() / np.sqrt(va * vb))
+
+
+def test_correlation_features_match_numpy(spark):
+    folder = tables_dir("sf0.01")
+    wins = {(r.recording_id, r.window_id): r.asDict() for r in signal.sensor_windows_by_count(spark, folder).collect()}
+    rows = signal.window_correlation_features(spark, folder).collect()
+    assert {(r.recording_id, r.window_id) for r in rows} == set(wins)
+    for r in rows:
+        ch = _channels(wins[(r.recording_id, r.window_id)])
+        for name, (a, b) in CORR.items():
+            assert r[name] == pytest.approx(_pearson(ch[a], ch[b]), rel=1e-9, abs=1e-9), (r.recording_id, name)
+
+
+def test_constant_channel_gives_zero(spark):
+    from vireo.operators.signal import correlation_features
+
+    n = 250
+    cols = {f"{s}_{a}": [1.0] * n if s == "acc" and a == "x" else [float(i % 7) for i in range(n)]
+            for s in AXES for a in "xyz"}
+    df = spark.createDataFrame([(1, 0, *cols.values())],
+                               ["recording_id", "window_id", *cols.keys()])
+    row = correlation_features(df).first()
+    assert row.corr_acc_xy == 0.0 and row.corr_acc_xz == 0.0
