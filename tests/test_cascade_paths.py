@@ -1,0 +1,14 @@
+"""The cascade delete gives the same report whether the id table is broadcast or shuffled."""
+
+from __future__ import annotations
+
+from tests.support import compare, duck, tables_dir
+from vireo.operators import transit as X
+from vireo.plans import transit
+
+
+def test_shuffled_id_table_matches_sql(spark, monkeypatch):
+    monkeypatch.setattr(X, "BROADCAST_ID_LIMIT", 0)
+    for scale in ("sf0.01", "odd"):
+        folder = tables_dir(scale)
+        compare(transit.account_cascade_delete(spark, folder), duck(folder), transit.ACCOUNT_CASCADE_DELETE_SQL)

@@ -618,24 +618,33 @@ def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
     return out.select("table_name", "rule", F.col("violations").cast("long"))
 
 
+# Largest id list whose table is broadcast (8 bytes an id: a few MB at most).
+BROADCAST_ID_LIMIT = 500_000
+
+
 def cascade_delete(spark: SparkSession, ids: Sequence[int], accounts: DataFrame, tickets: DataFrame,
                    taps: DataFrame, moves: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Remove accounts and what hangs off them; report per listed id, and the remainders."""
     wanted = spark.createDataFrame([(int(i),) for i in ids], "user_id long").distinct()
+    # The id list lives on the driver; its table is broadcast only while it is small.
+    small = len(ids) <= BROADCAST_ID_LIMIT
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
     known = wanted.join(accounts.select("user_id", F.lit(True).alias("known")), on="user_id", how="left")
-    gone_tickets = tickets.join(F.broadcast(wanted.withColumnRenamed("user_id", "customer_id")), on="customer_id",
+    gone_tickets = tickets.join(side(wanted.withColumnRenamed("user_id", "customer_id")), on="customer_id",
                                 how="left_semi")
     owner = gone_tickets.select("ticket_id", F.col("customer_id").alias("__owner"))
-    ids_arr = F.array(*[F.lit(int(i)) for i in ids]) if ids else F.array().cast("array<bigint>")
-    tap_rows = taps.join(owner, on="ticket_id", how="left").withColumn(
-        "__by", F.when(F.array_contains(ids_arr, F.col("customer_id")), F.col("customer_id"))
-    ).withColumn("__who", F.array_distinct(F.array_compact(F.array("__by", "__owner"))))
+    by_tapper = side(wanted.select(F.col("user_id").alias("customer_id"), F.col("user_id").alias("__by")))
+    tap_rows = taps.join(owner, on="ticket_id", how="left").join(by_tapper, on="customer_id", how="left").withColumn(
+        "__who", F.array_distinct(F.array_compact(F.array("__by", "__owner"))))
     gone_taps = tap_rows.where(F.size("__who") > 0)
     tap_counts = gone_taps.select(F.explode("__who").alias("user_id")).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("taps_removed"))
     ticket_counts = gone_tickets.groupBy(F.col("customer_id").alias("user_id")).agg(
         F.count(F.lit(1)).alias("tickets_removed"))
-    gone_moves = moves.join(F.broadcast(wanted.withColumnRenamed("user_id", "customer_id")), on="customer_id",
+    gone_moves = moves.join(side(wanted.withColumnRenamed("user_id", "customer_id")), on="customer_id",
                             how="left_semi")
     move_counts = gone_moves.groupBy(F.col("customer_id").alias("user_id")).agg(F.count(F.lit(1)).alias("moves_removed"))
     report = known.join(ticket_counts, on="user_id", how="left").join(tap_counts, on="user_id", how="left").join(
@@ -643,13 +652,12 @@ def cascade_delete(spark: SparkSession, ids: Sequence[int], accounts: DataFrame,
         "user_id", F.coalesce("known", F.lit(False)).alias("known"),
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("tickets_removed", "taps_removed", "moves_removed")],
     )
-    w_b = F.broadcast(wanted)
     remaining = {
-        "accounts": accounts.join(w_b, on="user_id", how="left_anti"),
-        "tickets": tickets.join(F.broadcast(wanted.withColumnRenamed("user_id", "customer_id")), on="customer_id",
+        "accounts": accounts.join(side(wanted), on="user_id", how="left_anti"),
+        "tickets": tickets.join(side(wanted.withColumnRenamed("user_id", "customer_id")), on="customer_id",
                                 how="left_anti"),
         "gate_taps": tap_rows.where(F.size("__who") == 0).drop("__owner", "__by", "__who"),
-        "wallet_moves": moves.join(F.broadcast(wanted.withColumnRenamed("user_id", "customer_id")), on="customer_id",
+        "wallet_moves": moves.join(side(wanted.withColumnRenamed("user_id", "customer_id")), on="customer_id",
                                    how="left_anti"),
     }
     return report, remaining
