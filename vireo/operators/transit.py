@@ -702,19 +702,19 @@ def fare_changes(api_requests: DataFrame, accounts: DataFrame, fares: DataFrame)
 def apply_fare_changes(changes: DataFrame, fares: DataFrame) -> DataFrame:
     """Type-2 fare history after applying changes in (received_at, request_id) order."""
     applied = changes.where(F.col("reason") == "applied")
-    # Change requests are administrative actions, so their number stays small; one
-    # ordering over them is cheap.
-    order = Window.orderBy("received_at", "request_id")
+    # New ids only need to be unique: the largest existing id plus the (unique) request
+    # id. Order matters only within a product, so no window spans all requests.
     top = fares.agg(F.max("fare_id").alias("__top"))
-    new = applied.withColumn("__rank", F.row_number().over(order)).crossJoin(F.broadcast(top)).select(
-        (F.col("__top") + F.col("__rank")).alias("fare_id"), "product_id", "price",
-        F.col("effective_from").alias("valid_from"), F.col("__rank"),
+    new = applied.crossJoin(F.broadcast(top)).select(
+        (F.col("__top") + F.col("request_id")).alias("fare_id"), "product_id", "price",
+        F.col("effective_from").alias("valid_from"), "received_at", "request_id",
     )
-    per_product = Window.partitionBy("product_id").orderBy("__rank")
+    per_product = Window.partitionBy("product_id").orderBy("received_at", "request_id")
     new = new.withColumn("__next", F.lead("valid_from").over(per_product)).withColumn(
         "valid_to", F.date_sub(F.col("__next"), 1)
     )
-    first = new.groupBy("product_id").agg(F.min_by("valid_from", "__rank").alias("__first"))
+    first = new.groupBy("product_id").agg(
+        F.min_by("valid_from", F.struct("received_at", "request_id")).alias("__first"))
     old = fares.join(F.broadcast(first), on="product_id", how="left").select(
         "fare_id", "product_id", "price", "valid_from",
         F.when(F.col("valid_to").isNull() & F.col("__first").isNotNull(), F.date_sub("__first", 1))
