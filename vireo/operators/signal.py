@@ -237,11 +237,19 @@ FEATURE_SCHEMA = T.StructType(
 def feature_table(windows: DataFrame, rate: float = 50.0) -> DataFrame:
     """The 369-value vector per window (names in ``feature_names()``), one NumPy pass per
     Arrow batch; equal to the temporal, spectral and correlation operators combined."""
+    width = len(FX.feature_names())
+
     def run(batches):
         for pdf in batches:
             if pdf.empty:
                 continue
-            vec = FX.feature_vectors({c: _matrix(pdf, c) for c in SENSOR_CHANNELS}, rate)
+            # Time windows differ in length; each length is one NumPy pass.
+            lengths = pdf[SENSOR_CHANNELS[0]].map(len).to_numpy()
+            vec = np.zeros((len(pdf), width))
+            for n in np.unique(lengths):
+                at = np.flatnonzero(lengths == n)
+                part = pdf.iloc[at]
+                vec[at] = FX.feature_vectors({c: _matrix(part, c) for c in SENSOR_CHANNELS}, rate)
             yield pd.DataFrame({
                 "recording_id": pdf["recording_id"].to_numpy(), "window_id": pdf["window_id"].to_numpy(),
                 "participant_id": pdf["participant_id"].to_numpy(), "device_id": pdf["device_id"].to_numpy(),
