@@ -41,7 +41,9 @@ FRAMES = T.StructType([
 
 def frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids and their frequencies, scaled to add up to 2**SCALE and at least 1 each."""
-    symbols, counts = np.unique(ids, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    counts = counts[symbols]
     if len(symbols) > 1 << SCALE:
         raise ValueError(f"a frame has more than {1 << SCALE} distinct ids")
     room = (1 << SCALE) - len(symbols)
@@ -91,13 +93,15 @@ def encode_frame(docs: list[tuple[int, np.ndarray]], part: int, frame: int) -> d
     """One row of the store from documents of a few million tokens."""
     ids = np.concatenate([i for _, i in docs])
     symbols, freqs = frequencies(ids)
+    slot_of = np.zeros(int(symbols[-1]) + 1, np.int64)
+    slot_of[symbols] = np.arange(len(symbols))
     blocks, first = [], 0
     ends = np.cumsum([len(i) for _, i in docs])
     while first < len(docs):
         begin = ends[first - 1] if first else 0
         last = max(first + 1, int(np.searchsorted(ends, begin + BLOCK_TOKENS, "right")))
         own = ids[begin : ends[last - 1]]
-        states, words = encode_block(np.searchsorted(symbols, own), freqs)
+        states, words = encode_block(slot_of[own], freqs)
         blocks.append({
             "doc_ids": np.array([d for d, _ in docs[first:last]], "<i8").tobytes(),
             "lengths": np.array([len(i) for _, i in docs[first:last]], "<u4").tobytes(),
@@ -172,7 +176,7 @@ def write_tokens(docs: DataFrame, vocabulary: str, end_id: int, path: str, key:
                 for doc, own in zip(rows.column("key").to_pylist(), ids):
                     if doc is None:
                         raise ValueError(f"{key} is null in some row")
-                    held.append((doc, np.frombuffer(b"".join([*own, end]), "<u4")))
+                    held.append((doc, np.frombuffer(b"".join(own) + end, "<u4")))
                     tokens += len(held[-1][1])
                     if tokens >= FRAME_TOKENS:
                         yield pack()
