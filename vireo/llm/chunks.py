@@ -18,7 +18,7 @@ CUT = re.compile(r"(?<=\S)(?= )")
 class ChunkMemo(Generic[V]):
     """Values of chunks, computed in batches and kept up to a fixed number."""
 
-    def __init__(self, compute: Callable[[list[str]], list[V]], limit: int = 1_000_000):
+    def __init__(self, compute: Callable[[list[str]], list[V]], limit: int = 700_000):
         self.compute, self.limit = compute, limit
         self.words: dict[str, V] = {}  # by the chunk without its leading space
 
