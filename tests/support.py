@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = [
     "sensor_samples", "metro_lines", "trips", "fares", "promotions", "accounts", "tickets",
-    "gate_taps", "wallet_moves", "api_requests", "er_visits", "patient_records", "events",
+    "gate_taps", "wallet_moves", "api_requests", "er_visits", "patient_records", "admission_lines", "er_log_lines", "lander_telemetry",
 ]
 
 

@@ -2,22 +2,20 @@
 classification metrics, oversampling and clustering.
 
 Vectors are ``array<double>`` columns. Only model-sized results (per-feature means,
-deviations, scores, centres, a handful of metrics) reach the driver. The k-NN join is
-exact and blocked: both sides are hashed into blocks, every query block meets every
-reference block in one task that keeps only the k best per query, and a final merge
-per query keeps the global k. No task ever holds more than one pair of blocks.
+deviations, scores, centres, a handful of metrics) reach the driver, and a bounded number
+of labelled windows that the k-NN join sends to all tasks; queries stay where they are.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vireo.operators.ordered import hash_rank_bucket, positions_within
 
@@ -177,68 +175,59 @@ def _distances(q: np.ndarray, r: np.ndarray, metric: str) -> np.ndarray:
     return out
 
 
-KNN_SCHEMA = T.StructType([
-    T.StructField("q_recording_id", T.LongType()), T.StructField("q_window_id", T.LongType()),
-    T.StructField("group", T.LongType()), T.StructField("nb_recording_id", T.LongType()),
-    T.StructField("nb_window_id", T.LongType()), T.StructField("distance", T.DoubleType()),
-])
+KNN_SCHEMA = ("recording_id long, window_id long, group long, rank int, "
+              "nb_recording_id long, nb_window_id long, distance double")
+
+# Reference rows that every task gets, at most; a seeded hash draws them from a larger table.
+MOST_REFERENCES = 20_000
+QUERY_ROWS = 256
 
 
 def knn_join(
     queries: DataFrame, refs: DataFrame, k: int, metric: str = "euclidean", vec: str = "features",
-    ref_group: str | None = None, block_rows: int = 2048,
+    ref_group: str | None = None, most_refs: int = MOST_REFERENCES,
 ) -> DataFrame:
     """For every query row, the k nearest reference rows (per ``ref_group`` value when
     given), ties broken by the smaller (recording_id, window_id). Output columns:
-    recording_id, window_id, [group,] rank, nb_recording_id, nb_window_id, distance."""
+    recording_id, window_id, [group,] rank, nb_recording_id, nb_window_id, distance.
+
+    The labelled reference rows are sent to all tasks, so queries are never shuffled. Up to
+    ``most_refs`` of them the neighbours are exact; of a larger table that many are drawn.
+    Without reference rows there are no neighbours."""
     if metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}; use one of {', '.join(METRICS)}")
-    g = F.col(ref_group).cast("long") if ref_group else F.lit(0).cast("long")
-    r = refs.select(*[F.col(c).alias(f"r_{c}") for c in WINDOW_ID], F.col(vec).alias("r_vec"), g.alias("__g"))
-    counts = r.groupBy("__g").count().collect()
-    blocks = []
-    for row in counts:
-        nb = max(1, math.ceil(row["count"] / block_rows))
-        blocks += [(int(row["__g"]), b) for b in range(nb)]
-    nblocks = {gv: sum(1 for x in blocks if x[0] == gv) for gv, _ in blocks}
-    nb_map = F.create_map(*[x for gv, n in nblocks.items() for x in (F.lit(gv), F.lit(n))])
-    r = r.withColumn("__rb", F.pmod(F.xxhash64(*[f"r_{c}" for c in WINDOW_ID]), F.element_at(nb_map, F.col("__g"))))
-    nq = queries.count()
-    qb = max(1, math.ceil(nq / block_rows))
-    pairs = F.array(*[F.struct(F.lit(gv).cast("long").alias("g"), F.lit(b).cast("long").alias("b")) for gv, b in blocks])
-    q = queries.select(*WINDOW_ID, vec).withColumn("__qb", F.pmod(F.xxhash64(*WINDOW_ID), F.lit(qb)))
-    q = q.withColumn("__p", F.explode(pairs)).select(
-        "*", F.col("__p.g").alias("__g"), F.col("__p.b").alias("__rb")).drop("__p")
-    r = r.withColumn("__qb", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(qb - 1).cast("long"))))
-
-    def block(key, qp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
-        if qp.empty or rp.empty:
-            return pd.DataFrame(columns=[f.name for f in KNN_SCHEMA.fields])
-        rp = rp.sort_values([f"r_{c}" for c in WINDOW_ID], kind="stable")
-        qm = np.stack([np.asarray(v, dtype=np.float64) for v in qp[vec]])
-        rm = np.stack([np.asarray(v, dtype=np.float64) for v in rp["r_vec"]])
-        dist = _distances(qm, rm, metric)
-        kk = min(k, rm.shape[0])
-        order = np.argsort(dist, axis=1, kind="stable")[:, :kk]
-        rows = np.repeat(np.arange(qm.shape[0]), kk)
-        cols = order.reshape(-1)
-        return pd.DataFrame({
-            "q_recording_id": qp["recording_id"].to_numpy()[rows], "q_window_id": qp["window_id"].to_numpy()[rows],
-            "group": np.full(rows.shape, key[0], dtype=np.int64),
-            "nb_recording_id": rp["r_recording_id"].to_numpy()[cols], "nb_window_id": rp["r_window_id"].to_numpy()[cols],
-            "distance": dist[rows, cols],
-        })
-
-    cand = q.groupBy("__g", "__rb", "__qb").cogroup(r.groupBy("__g", "__rb", "__qb")).applyInPandas(block, KNN_SCHEMA)
-    keys = ["q_recording_id", "q_window_id", "group"]
-    w = Window.partitionBy(*keys).orderBy("distance", "nb_recording_id", "nb_window_id")
-    best = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    out = best.select(
-        F.col("q_recording_id").alias("recording_id"), F.col("q_window_id").alias("window_id"),
-        *([F.col("group").alias(ref_group)] if ref_group else []),
-        F.col("rank").cast("int"), "nb_recording_id", "nb_window_id", "distance",
-    )
-    return out
+    group = F.col(ref_group).cast("long") if ref_group else F.lit(0).cast("long")
+    drawn = refs.select(*WINDOW_ID, group.alias("g"), F.col(vec).alias("v")).where("g IS NOT NULL")
+    rows = drawn.orderBy(F.xxhash64(*WINDOW_ID, F.lit(7)), *WINDOW_ID).limit(most_refs).collect()
+    rows.sort(key=lambda r: (r["g"], *(r[c] for c in WINDOW_ID)))
+    groups = {}
+    for g, own in itertools.groupby(rows, key=lambda r: r["g"]):
+        own = list(own)
+        groups[g] = [np.array([r[c] for r in own]) for c in WINDOW_ID] + [np.array([r["v"] for r in own], dtype=np.float64)]
+    shared = queries.sparkSession.sparkContext.broadcast(groups)
+
+    def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), QUERY_ROWS):
+                part = batch.iloc[at:at + QUERY_ROWS]
+                q = np.stack([np.asarray(v, dtype=np.float64) for v in part[vec]])
+                for g, (recording, window, vectors) in shared.value.items():
+                    dist = _distances(q, vectors, metric)
+                    kk = min(k, len(vectors))
+                    reach = np.partition(dist, kk - 1, axis=1)[:, kk - 1:kk]
+                    cols = []
+                    for d, near in zip(dist, dist <= reach):  # ties at the last place included
+                        c = np.flatnonzero(near)
+                        cols.append(c[np.argsort(d[c], kind="stable")][:kk])
+                    lines, cols = np.repeat(np.arange(len(q)), kk), np.concatenate(cols)
+                    yield pd.DataFrame({
+                        "recording_id": part["recording_id"].to_numpy()[lines], "window_id": part["window_id"].to_numpy()[lines],
+                        "group": np.full(len(lines), g), "rank": np.tile(np.arange(1, kk + 1), len(q)),
+                        "nb_recording_id": recording[cols], "nb_window_id": window[cols], "distance": dist[lines, cols],
+                    })
+
+    found = queries.select(*WINDOW_ID, vec).mapInPandas(nearest, KNN_SCHEMA)
+    return found.withColumnRenamed("group", ref_group) if ref_group else found.drop("group")
 
 
 def knn_vote(neighbours: DataFrame, labels: DataFrame, k: int | None = None, label: str = "activity") -> DataFrame:
@@ -467,7 +456,7 @@ def _lloyd_step(cols: list[str], centres: np.ndarray):
 
 
 def kmeans_best(points: DataFrame, cols: Sequence[str], k: int = 5, starts: int = 10, seed: int = 42,
-                max_iter: int = 100, tol: float = 1e-9) -> tuple[list[list[float]], float]:
+                tol: float = 1e-9) -> tuple[list[list[float]], float]:
     """Centres of the best of ``starts`` k-means++-seeded Lloyd runs by within-cluster
     sum of squares.
 
@@ -511,12 +500,14 @@ def kmeans_best(points: DataFrame, cols: Sequence[str], k: int = 5, starts: int
                 new[r["s"], r["c"]] = [r[x] / r["n"] for x in cols]
         return new, cost
 
-    for _ in range(max_iter):
-        new, _cost = step(cur)
+    least = np.full(starts, np.inf)
+    while True:  # each step lowers the cost of a run, or leaves its clusters as they are
+        new, cost = step(cur)
         shift = float(np.abs(new - cur).max())
         cur = new
-        if shift <= tol:
+        if shift <= tol or (cost >= least).all():
             break
+        least = np.minimum(least, cost)
     _, cost = step(cur)
     pts.unpersist()
     best = int(np.argmin(cost))

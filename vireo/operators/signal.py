@@ -159,13 +159,13 @@ def temporal_features(windows: DataFrame, keys: tuple[str, ...] = ("recording_id
     den = m2 * F.col("__n")
     return stage.select(
         *keys, "channel",
-        F.col("__mean").alias("mean"), F.sqrt(m2).alias("std"), F.col("q2").alias("median"), "min", "max",
+        F.col("__mean").alias("mean"), F.when(flat, 0.0).otherwise(F.sqrt(m2)).alias("std"), F.col("q2").alias("median"), "min", "max",
         (F.col("max") - F.col("min")).alias("range"),
         F.when(flat, 0.0).otherwise(m3 / F.pow(m2, 1.5)).alias("skew"),
         F.when(flat, 0.0).otherwise(m4 / (m2 * m2) - 3.0).alias("kurtosis"),
         "q1", "q2", "q3", "p90", "energy", F.sqrt(F.col("energy") / F.col("__n")).alias("rms"), "mad",
         (F.col("q3") - F.col("q1")).alias("iqr"), "zcr",
-        F.when(den == 0, 0.0).otherwise(F.col("__num") / den).alias("autocorr_lag1"),
+        F.when(flat, 0.0).otherwise(F.col("__num") / den).alias("autocorr_lag1"),
     )
 
 

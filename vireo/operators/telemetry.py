@@ -1,6 +1,6 @@
 """Recorded lander telemetry: control-rule labels, episode outcomes, running success.
 
-Telemetry rows are ``run_id, episode_id, step, x, y, vy, theta, left_leg, right_leg``.
+Telemetry rows are ``run_id, episode_id, step, x, y, vy, angle, left_leg, right_leg``.
 Rules are an ordered list of (name, condition, main engine, side engine); a row takes
 the first rule whose condition holds.
 """
@@ -15,9 +15,15 @@ from pyspark.sql import functions as F
 from vireo.operators.ordered import bucketed_scan
 
 
+def recorded_steps(telemetry: DataFrame) -> DataFrame:
+    """One row per step of an episode, with NaN readings as NULL: no rule holds for a missing one."""
+    known = {c: F.nullif(c, F.lit(float("nan"))) for c in ("x", "y", "vy", "angle")}
+    return telemetry.dropDuplicates(["episode_id", "step"]).withColumns(known)
+
+
 def default_rules() -> list[tuple[str, Column, float, float]]:
     """The reactive controller's rules in priority order, with the action each takes."""
-    x, y, vy, th = F.col("x"), F.col("y"), F.col("vy"), F.col("theta")
+    x, y, vy, th = (F.col(c) for c in ("x", "y", "vy", "angle"))
     landed = (F.col("left_leg") == 1) & (F.col("right_leg") == 1)
     falling = F.when(y < 0.1, vy < -0.1).otherwise(vy < -0.3)
     return [
@@ -51,13 +57,13 @@ def rule_counts(labelled: DataFrame) -> DataFrame:
 def episode_outcomes(telemetry: DataFrame, max_x: float = 0.2, min_vy: float = -0.2,
                      max_tilt_deg: float = 20.0) -> DataFrame:
     """Success from each episode's last step: both legs down, |x| <= max_x,
-    vy > min_vy and |theta| < max_tilt_deg in radians."""
+    vy > min_vy and |angle| < max_tilt_deg in radians."""
     last = telemetry.groupBy("run_id", "episode_id").agg(
-        F.max_by(F.struct("step", "x", "vy", "theta", "left_leg", "right_leg"), "step").alias("s"))
+        F.max_by(F.struct("step", "x", "vy", "angle", "left_leg", "right_leg"), "step").alias("s"))
     s = F.col("s")
     ok = (
         (s["left_leg"] == 1) & (s["right_leg"] == 1) & (F.abs(s["x"]) <= max_x) & (s["vy"] > min_vy)
-        & (F.abs(s["theta"]) < F.radians(F.lit(max_tilt_deg)))
+        & (F.abs(s["angle"]) < F.radians(F.lit(max_tilt_deg)))
     )
     return last.select("run_id", "episode_id", s["step"].alias("last_step"), F.coalesce(ok, F.lit(False)).alias("success"))
 

@@ -541,7 +541,7 @@ def account_roles(accounts: DataFrame) -> DataFrame:
 UNIQUE_KEYS = (("email", "email_taken"), ("tax_no", "tax_no_taken"), ("phone", "phone_taken"))
 
 
-def register_accounts(accounts: DataFrame, max_rounds: int = 64) -> DataFrame:
+def register_accounts(accounts: DataFrame) -> DataFrame:
     """Replay sign-ups in (created_at, user_id) order; refuse one whose email, tax number
     or phone equals that of an account accepted before it.
 
@@ -555,7 +555,7 @@ def register_accounts(accounts: DataFrame, max_rounds: int = 64) -> DataFrame:
     state = accounts.select("user_id", rank.alias("__ord"), *[k for k, _ in UNIQUE_KEYS]).withColumn(
         "reason", F.lit(None).cast("string")
     )
-    for _ in range(max_rounds):
+    while True:
         pending = state.where(F.col("reason").isNull())
         accepted = state.where(F.col("reason") == "accepted")
         cur = state
@@ -574,9 +574,8 @@ def register_accounts(accounts: DataFrame, max_rounds: int = 64) -> DataFrame:
         state = cut_lineage(
             cur.select("user_id", "__ord", *[k for k, _ in UNIQUE_KEYS], new_reason.alias("reason"))
         )
-        if state.where(F.col("reason").isNull()).limit(1).count() == 0:
-            break
-    return state.select("user_id", "reason")
+        if state.where(F.col("reason").isNull()).isEmpty():
+            return state.select("user_id", "reason")
 
 
 def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
@@ -618,25 +617,15 @@ def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
     return out.select("table_name", "rule", F.col("violations").cast("long"))
 
 
-# Largest id list whose table is broadcast (8 bytes an id: a few MB at most).
-BROADCAST_ID_LIMIT = 500_000
-
-
 def cascade_delete(spark: SparkSession, ids: Sequence[int], accounts: DataFrame, tickets: DataFrame,
                    taps: DataFrame, moves: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Remove accounts and what hangs off them; report per listed id, and the remainders."""
     wanted = spark.createDataFrame([(int(i),) for i in ids], "user_id long").distinct()
-    # The id list lives on the driver; its table is broadcast only while it is small.
-    small = len(ids) <= BROADCAST_ID_LIMIT
-
-    def side(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
     known = wanted.join(accounts.select("user_id", F.lit(True).alias("known")), on="user_id", how="left")
-    gone_tickets = tickets.join(side(wanted.withColumnRenamed("user_id", "customer_id")), on="customer_id",
+    gone_tickets = tickets.join(wanted.withColumnRenamed("user_id", "customer_id"), on="customer_id",
                                 how="left_semi")
     owner = gone_tickets.select("ticket_id", F.col("customer_id").alias("__owner"))
-    by_tapper = side(wanted.select(F.col("user_id").alias("customer_id"), F.col("user_id").alias("__by")))
+    by_tapper = wanted.select(F.col("user_id").alias("customer_id"), F.col("user_id").alias("__by"))
     tap_rows = taps.join(owner, on="ticket_id", how="left").join(by_tapper, on="customer_id", how="left").withColumn(
         "__who", F.array_distinct(F.array_compact(F.array("__by", "__owner"))))
     gone_taps = tap_rows.where(F.size("__who") > 0)
@@ -644,7 +633,7 @@ def cascade_delete(spark: SparkSession, ids: Sequence[int], accounts: DataFrame,
         F.count(F.lit(1)).alias("taps_removed"))
     ticket_counts = gone_tickets.groupBy(F.col("customer_id").alias("user_id")).agg(
         F.count(F.lit(1)).alias("tickets_removed"))
-    gone_moves = moves.join(side(wanted.withColumnRenamed("user_id", "customer_id")), on="customer_id",
+    gone_moves = moves.join(wanted.withColumnRenamed("user_id", "customer_id"), on="customer_id",
                             how="left_semi")
     move_counts = gone_moves.groupBy(F.col("customer_id").alias("user_id")).agg(F.count(F.lit(1)).alias("moves_removed"))
     report = known.join(ticket_counts, on="user_id", how="left").join(tap_counts, on="user_id", how="left").join(
@@ -653,11 +642,11 @@ def cascade_delete(spark: SparkSession, ids: Sequence[int], accounts: DataFrame,
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("tickets_removed", "taps_removed", "moves_removed")],
     )
     remaining = {
-        "accounts": accounts.join(side(wanted), on="user_id", how="left_anti"),
-        "tickets": tickets.join(side(wanted.withColumnRenamed("user_id", "customer_id")), on="customer_id",
+        "accounts": accounts.join(wanted, on="user_id", how="left_anti"),
+        "tickets": tickets.join(wanted.withColumnRenamed("user_id", "customer_id"), on="customer_id",
                                 how="left_anti"),
         "gate_taps": tap_rows.where(F.size("__who") == 0).drop("__owner", "__by", "__who"),
-        "wallet_moves": moves.join(side(wanted.withColumnRenamed("user_id", "customer_id")), on="customer_id",
+        "wallet_moves": moves.join(wanted.withColumnRenamed("user_id", "customer_id"), on="customer_id",
                                    how="left_anti"),
     }
     return report, remaining
@@ -771,3 +760,49 @@ def apply_line_changes(changes: DataFrame, lines: DataFrame) -> DataFrame:
         F.when(changed, F.col("__c.capacity")).otherwise(F.col("capacity")).cast("int").alias("capacity"),
         changed.alias("changed"),
     )
+
+
+# ---------------------------------------------------------------------------------
+# Checked appends
+# ---------------------------------------------------------------------------------
+
+
+def check_appends(new: dict[str, DataFrame], accounts: DataFrame, lines: DataFrame, fares: DataFrame) -> dict[str, DataFrame]:
+    """The distinct new rows of promotions, tickets, wallet_moves and gate_taps, each with
+    ``reason``: the first reference or range rule that it breaks, NULL if it may be appended.
+
+    Customers are accounts with a tax number, products those with a fare. A NULL line or
+    product refers to nothing and passes; a tap needs a ticket that is appended itself."""
+    customers = accounts.where("tax_no IS NOT NULL").select("user_id")
+    products, line_ids = fares.select("product_id"), lines.select("line_id")
+
+    def marked(df: DataFrame, column: str, known: DataFrame) -> DataFrame:
+        """Add ``no_<column>``: whether the value is set but unknown."""
+        ids = known.select(F.col(known.columns[0]).alias(column)).distinct().withColumn("__known", F.lit(True))
+        return df.join(ids, column, "left").withColumn(
+            f"no_{column}", F.col(column).isNotNull() & F.col("__known").isNull()).drop("__known")
+
+    def judged(name: str, references: dict[str, DataFrame], rules: list[tuple[Column | str, str]]) -> DataFrame:
+        df = new[name].distinct()
+        columns = df.columns
+        for column, known in references.items():
+            df = marked(df, column, known)
+        reason = F.lit(None).cast("string")
+        for broken, label in reversed(rules):
+            reason = F.when(F.expr(broken) if isinstance(broken, str) else broken, F.lit(label)).otherwise(reason)
+        return df.select(*columns, reason.alias("reason"))
+
+    out = {
+        "promotions": judged("promotions", {"line_id": line_ids, "product_id": products}, [
+            ("discount_pct NOT BETWEEN 0 AND 100", "bad_discount"), ("no_line_id", "unknown_line"),
+            ("no_product_id", "unknown_product")]),
+        "tickets": judged("tickets", {"customer_id": customers, "product_id": products, "line_id": line_ids}, [
+            ("no_customer_id", "unknown_customer"), ("no_product_id", "unknown_product"),
+            ("no_line_id", "unknown_line"), ("paid < 0", "bad_price")]),
+        "wallet_moves": judged("wallet_moves", {"customer_id": customers}, [("no_customer_id", "unknown_customer")]),
+    }
+    sold = out["tickets"].where("reason IS NULL").select("ticket_id")
+    stations = line_stops(lines).select("station_id")
+    out["gate_taps"] = judged("gate_taps", {"ticket_id": sold, "station_id": stations}, [
+        ("no_ticket_id", "unknown_ticket"), ("no_station_id", "unknown_station")])
+    return out

@@ -129,6 +129,17 @@ SELECT visit_id, site_id,
 FROM v
 """
 
+
+def admission_line_expansion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numbered visits from the request lines of the emergency room."""
+    return V.expand_admissions(read_table(spark, tables_dir, "admission_lines"))
+
+
+def visits_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage times of each visit that the component logs tell of."""
+    return V.visits_from_log(read_table(spark, tables_dir, "er_log_lines"))
+
+
 SITE_VISIT_STATISTICS_SQL = """
 WITH v AS (SELECT DISTINCT * FROM er_visits),
 d AS (SELECT *, trunc((epoch_us(start_triage) - epoch_us(arrival)) / 1000.0)::BIGINT AS tw,
@@ -163,3 +174,40 @@ s AS (
 SELECT d.site_id, d.event_time, d.visit_id, d.event, d.depth::BIGINT AS depth, s.overload
 FROM d JOIN s USING (site_id, n)
 """
+
+WHITE = r"[ \t\n\x0B\f\r]"
+
+ADMISSION_LINE_EXPANSION_SQL = rf"""
+WITH m AS (
+  SELECT admission_id, received_at, regexp_extract(text, '^{WHITE}*([^ \t\n\x0B\f\r]+){WHITE}+([+-]?[0-9]+){WHITE}+([+-]?[0-9]+){WHITE}+([+-]?[0-9]+)',
+                                                   ['token', 'tri', 'att', 'pri']) AS p
+  FROM (SELECT DISTINCT * FROM admission_lines)
+),
+l AS (
+  SELECT admission_id, received_at, p.token AS token, try_cast(p.tri AS INT) AS tri, try_cast(p.att AS INT) AS att, try_cast(p.pri AS INT) AS pri,
+         regexp_full_match(p.token, '[+-]?[0-9]+') AS is_group
+  FROM m WHERE p.token <> ''
+),
+n AS (SELECT *, CASE WHEN is_group THEN token::BIGINT ELSE 1 END AS n FROM l WHERE tri IS NOT NULL AND att IS NOT NULL AND pri IS NOT NULL),
+g AS (SELECT *, sum(is_group::INT) OVER (ORDER BY received_at, admission_id) AS g FROM n WHERE n > 0),
+v AS (SELECT *, unnest(range(1, n + 1)) AS i FROM g)
+SELECT row_number() OVER (ORDER BY received_at, admission_id, i) AS visit_no, admission_id,
+       CASE WHEN is_group THEN 'Gen-' || g::BIGINT || '-' || i ELSE token END AS name, tri AS triage_ms, att AS attend_ms,
+       CASE WHEN pri BETWEEN 1 AND 3 THEN pri ELSE 2 END AS priority, received_at AS arrival
+FROM v
+"""
+
+VISITS_FROM_LOG_SQL = r"""
+WITH l AS (
+  SELECT site_id, text, try_cast(log_date || ' ' || substr(text, 2, 8) AS TIMESTAMP) AS moment,
+         try_cast(regexp_extract(text, '(?:a processar paciente ID|A atender paciente|Alta paciente) ([0-9]+)|Paciente ID ([0-9]+) enviado para MSQ', 1) AS BIGINT) AS a,
+         try_cast(regexp_extract(text, 'Paciente ID ([0-9]+) enviado para MSQ', 1) AS BIGINT) AS b
+  FROM er_log_lines WHERE regexp_matches(text, '^\[[0-9]{2}:[0-9]{2}:[0-9]{2}\] \[[^\]]+\] ')
+)
+SELECT site_id, coalesce(a, b) AS visit_id,
+       min(moment) FILTER (WHERE text LIKE '%a processar paciente ID %') AS start_triage,
+       min(moment) FILTER (WHERE text LIKE '% enviado para MSQ%') AS end_triage,
+       min(moment) FILTER (WHERE text LIKE '%A atender paciente %') AS start_attend,
+       min(moment) FILTER (WHERE text LIKE '%Alta paciente %') AS end_attend
+FROM l WHERE coalesce(a, b) IS NOT NULL GROUP BY ALL
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vireo.operators import transit as X
+from vireo.session import cut_lineage, scratch_path
 from vireo.sources.tables import read_table
 
 DEFAULT_SPEND_AS_OF = "2026-09-01 00:00:00"
@@ -226,6 +227,50 @@ def run_line_settings_update_job(spark: SparkSession, tables_dir: str, out_dir:
 
 # Reference SQL (DuckDB dialect), written independently of the DataFrame code above.
 
+
+def ticketing_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append new ticketing rows under the schema's rules; gives the refused ones.
+
+    The appended rows of each table, and all refused rows with their reason, are written to a new
+    folder on shared storage."""
+    names = ("promotions", "tickets", "wallet_moves", "gate_taps")
+    new = {n: read_table(spark, tables_dir, n) for n in names}
+    judged = X.check_appends(new, *(read_table(spark, tables_dir, n) for n in ("accounts", "metro_lines", "fares")))
+    out = scratch_path(spark, "ticketing-append")
+    for name, rows in judged.items():
+        rows = cut_lineage(rows)
+        rows.where("reason IS NULL").drop("reason").write.parquet(f"{out}/{name}")
+        refused = rows.where("reason IS NOT NULL")
+        refused.select(F.lit(name).alias("table_name"), F.col(rows.columns[0]).alias("row_id"), "reason").write.mode(
+            "append").parquet(f"{out}/refused")
+    return spark.read.parquet(f"{out}/refused")
+
+
+TICKETING_APPEND_JOB_SQL = """
+WITH c AS (SELECT user_id FROM accounts WHERE tax_no IS NOT NULL),
+p AS (SELECT DISTINCT * FROM promotions), t AS (SELECT DISTINCT * FROM tickets),
+w AS (SELECT DISTINCT * FROM wallet_moves), g AS (SELECT DISTINCT * FROM gate_taps),
+s AS (SELECT unnest(stops).station_id AS station_id FROM metro_lines),
+tr AS (
+  SELECT ticket_id, CASE WHEN customer_id NOT IN (FROM c) THEN 'unknown_customer'
+    WHEN product_id NOT IN (SELECT product_id FROM fares) THEN 'unknown_product'
+    WHEN line_id NOT IN (SELECT line_id FROM metro_lines) THEN 'unknown_line' WHEN paid < 0 THEN 'bad_price' END AS reason
+  FROM t
+),
+r AS (
+  SELECT 'promotions' AS table_name, promotion_id AS row_id,
+         CASE WHEN discount_pct NOT BETWEEN 0 AND 100 THEN 'bad_discount'
+              WHEN line_id NOT IN (SELECT line_id FROM metro_lines) THEN 'unknown_line'
+              WHEN product_id NOT IN (SELECT product_id FROM fares) THEN 'unknown_product' END AS reason
+  FROM p
+  UNION ALL SELECT 'tickets', ticket_id, reason FROM tr
+  UNION ALL SELECT 'wallet_moves', move_id, CASE WHEN customer_id NOT IN (FROM c) THEN 'unknown_customer' END FROM w
+  UNION ALL SELECT 'gate_taps', tap_id, CASE WHEN ticket_id NOT IN (SELECT ticket_id FROM tr WHERE reason IS NULL) THEN 'unknown_ticket'
+                                             WHEN station_id NOT IN (FROM s) THEN 'unknown_station' END FROM g
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
 _PURCHASES_SQL = r"""
 WITH req AS (SELECT DISTINCT * FROM api_requests WHERE route = 'POST /purchase'),
 safe AS (

@@ -113,6 +113,16 @@ SCHEMAS: dict[str, T.StructType] = {
         ("id_card", T.StringType()), ("phone", T.StringType()), ("email", T.StringType()),
         ("readings", T.ArrayType(READING_TYPE)),
     ),
+    "admission_lines": _s(("admission_id", T.LongType()), ("received_at", NTZ), ("text", T.StringType())),
+    "er_log_lines": _s(
+        ("log_line_id", T.LongType()), ("site_id", T.IntegerType()), ("log_date", T.DateType()),
+        ("text", T.StringType()),
+    ),
+    "lander_telemetry": _s(
+        ("run_id", T.LongType()), ("episode_id", T.LongType()), ("step", T.IntegerType()),
+        *[(c, T.DoubleType()) for c in ("x", "y", "vx", "vy", "angle", "angular_velocity")],
+        ("left_leg", T.IntegerType()), ("right_leg", T.IntegerType()),
+    ),
     "events": _s(
         ("event_id", T.LongType()), ("ts", NTZ), ("user_id", T.LongType()),
         ("event_type", T.StringType()), ("value", T.DoubleType()), ("props", T.StringType()),
