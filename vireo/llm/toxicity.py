@@ -124,12 +124,12 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str =
 
     Rows with a null key or label take no part. Without texts of both labels every score is 0.
     """
-    place = F.row_number().over(Window.partitionBy("toxic", "bucket").orderBy("at"))
+    place = F.row_number().over(Window.partitionBy("toxic").orderBy("at", "key"))
     drawn = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic"), F.xxhash64(key).alias("at")).where("key IS NOT NULL AND toxic IN (0, 1)")
     totals = {r.toxic: r.n for r in drawn.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     # Hashes below this share of their range: about per_label rows, of which the lowest are taken.
     share = F.when(F.col("toxic") == 1, min(1.0, 1.2 * per_label / max(1, totals.get(1, 0)))).otherwise(min(1.0, 1.2 * per_label / max(1, totals.get(0, 0))))
-    drawn = drawn.where(F.pmod("at", F.lit(1 << 20)) <= share * (1 << 20)).withColumn("bucket", F.lit(0)).withColumn("place", place).where(F.col("place") <= per_label)
+    drawn = drawn.where(F.pmod("at", F.lit(1 << 20)) <= share * (1 << 20)).withColumn("place", place).where(F.col("place") <= per_label)
     few = F.broadcast(drawn.select("key", "toxic"))  # 2 * per_label rows at most
     sample = cut_lineage(docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(few, "key").select("text", "toxic"))
 
