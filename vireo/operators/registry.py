@@ -7,7 +7,7 @@ whole-registry orderings shuffle, by range.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vireo.operators.ordered import positions_within
@@ -109,16 +109,39 @@ def text_blocks(valid: DataFrame) -> DataFrame:
     return patient.unionByName(reading)
 
 
-def read_blocks(text: DataFrame, kind: str) -> DataFrame:
-    """Parse six-line blocks back into typed fields (the inverse of ``text_blocks``)."""
-    lines = F.split(F.regexp_replace("text", "\n$", ""), "\n")
-    if kind == "patient":
-        return text.select(
-            F.get(lines, 0).cast("long").alias("record_id"), F.get(lines, 1).alias("name"),
-            F.get(lines, 2).alias("born"), F.get(lines, 3).alias("id_card"), F.get(lines, 4).alias("phone"),
-            F.get(lines, 5).alias("email"),
-        )
-    return text.select(
-        F.get(lines, 0).cast("long").alias("record_id"), F.to_date(F.get(lines, 1), "dd/MM/yyyy").alias("taken_on"),
-        *[F.get(lines, i).cast("int").alias(n) for i, n in enumerate(["systolic", "diastolic", "weight", "height"], 2)],
-    )
+def write_blocks(blocks: DataFrame, path: str, per_file: int = 100_000) -> None:
+    """Write six-line blocks as text, in a folder for each ``kind`` and files of bounded length."""
+    blocks.select("kind", F.regexp_replace("text", r"\n\z", "").alias("text")).write.partitionBy("kind").option(
+        "maxRecordsPerFile", per_file).text(path)
+
+
+def read_fields(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """One row per six-line record of the text files, its lines as string columns.
+
+    Each file is read whole, so that records stay together. A record cut off at the end of its file
+    has NULL for the lines that it lacks."""
+    lines = F.split("value", "\n")
+    starts = F.sequence(F.lit(0), F.greatest(F.size(lines) - 2, F.lit(0)), F.lit(6))
+    records = spark.read.text(path, wholetext=True).where("value <> ''").select(
+        F.explode(F.transform(starts, lambda i: F.slice(lines, i + 1, 6))).alias("r"))
+    return records.select(*[F.get("r", i).alias(name) for i, name in enumerate(names)])
+
+
+def loaded_patients(spark: SparkSession, path: str) -> DataFrame:
+    """Patients of the text files, with status 'loaded', or 'bad_date' if ``born`` is no real date."""
+    raw = read_fields(spark, path, ["record_id", "name", "born", "id_card", "phone", "email"])
+    rows = raw.withColumn("record_id", F.col("record_id").try_cast("long")).withColumn("born", parse_day(F.col("born")))
+    return rows.withColumn("status", F.when(F.col("born").isNull(), "bad_date").otherwise("loaded"))
+
+
+def loaded_readings(spark: SparkSession, path: str, patients: DataFrame) -> DataFrame:
+    """Readings of the text files; ``loaded`` if the patient is, the date is real and no number is missing."""
+    numbers = ["systolic", "diastolic", "weight", "height"]
+    raw = read_fields(spark, path, ["record_id", "taken_on", *numbers])
+    rows = raw.select(F.col("record_id").try_cast("long").alias("record_id"), parse_day(F.col("taken_on")).alias("taken_on"),
+                      *[F.col(n).try_cast("int").alias(n) for n in numbers])
+    known = patients.where("status = 'loaded'").select("record_id", F.lit(True).alias("__known"))
+    complete = F.col("__known").isNotNull()
+    for c in ["taken_on", *numbers]:
+        complete = complete & F.col(c).isNotNull()
+    return rows.join(known, "record_id", "left").withColumn("loaded", complete).drop("__known")

@@ -102,7 +102,7 @@ def fare_as_of(df: DataFrame, fares: DataFrame, product_col: str = "product_id",
     """Attach ``fare_id`` and ``price``: the fare of the product valid on the day with the
     latest start, ties to the larger fare id. Inverted intervals never match.
 
-    The fare history of each product is broadcast as one array and filtered in place.
+    The fare history of each product is joined as one array and filtered in place.
     """
     hist = _per_key_array(fares, ["product_id"], ["valid_from", "fare_id", "valid_to", "price"], "__fares")
     hist = hist.withColumnRenamed("product_id", "__fp")
@@ -113,7 +113,7 @@ def fare_as_of(df: DataFrame, fares: DataFrame, product_col: str = "product_id",
     )
     best = F.array_max(ok)
     return (
-        df.join(F.broadcast(hist), df[product_col] == F.col("__fp"), how="left")
+        df.join(hist, df[product_col] == F.col("__fp"), how="left")
         .withColumn("__best", F.when(d.isNotNull(), best))
         .withColumn("fare_id", F.col("__best.fare_id"))
         .withColumn("price", F.col("__best.price"))
@@ -441,14 +441,31 @@ def monthly_customers(vals: DataFrame) -> DataFrame:
     )
 
 
-def next_departures(trips: DataFrame, vals: DataFrame, as_of: str, n: int = 20) -> DataFrame:
-    t0 = F.lit(as_of).cast(T.TimestampNTZType())
-    nxt = trips.where(F.col("departs_at") > t0).orderBy("departs_at", "trip_id").limit(n)
-    used = vals.join(F.broadcast(nxt.select("trip_id")), on="trip_id", how="left_semi").groupBy("trip_id").agg(
-        F.count(F.lit(1)).alias("__v")
+def upcoming_trips(trips: DataFrame, as_of: str, n: int = 20) -> DataFrame:
+    """The ``n`` trips that depart next after ``as_of``."""
+    return trips.where(F.col("departs_at") > F.lit(as_of).cast(T.TimestampNTZType())).orderBy(
+        "departs_at", "trip_id").limit(n)
+
+
+def on_same_line_days(coming: DataFrame, taps: DataFrame, tickets: DataFrame,
+                      trips: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The taps, tickets and trips that can bear on the seats of a few coming trips.
+
+    Reuse and seats never cross a line's day, so other lines and days cannot change the outcome."""
+    days = F.broadcast(coming.select(F.to_date("departs_at").alias("__day")).distinct())
+    line_ids = F.broadcast(coming.select("line_id").distinct())
+    return (
+        taps.join(days, F.to_date("used_at") == F.col("__day"), "left_semi"),
+        tickets.join(line_ids, "line_id", "left_semi").select(tickets.columns),
+        trips.join(line_ids, "line_id", "left_semi").join(days, F.to_date("departs_at") == F.col("__day"), "left_semi"),
     )
+
+
+def next_departures(coming: DataFrame, admitted: DataFrame) -> DataFrame:
+    """Board of the coming trips: ends of the route, and seats left after the admitted taps."""
+    used = admitted.where("status = 'accepted'").groupBy("trip_id").agg(F.count(F.lit(1)).alias("__v"))
     parts = F.split(F.col("direction"), "->", 2)
-    return nxt.join(used, on="trip_id", how="left").select(
+    return coming.join(used, on="trip_id", how="left").select(
         "trip_id", "line_id", "departs_at",
         F.trim(F.get(parts, 0)).alias("origin"),
         F.coalesce(F.trim(F.get(parts, 1)), F.lit("")).alias("destination"),
@@ -522,6 +539,55 @@ def final_balances(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("customer_id").agg(F.max_by("balance_after", "move_id").alias("balance"))
 
 
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
+
+def _topup_stream(batches):
+    """Fold requests sorted by account and arrival; a request without an amount changes nothing."""
+    account, balance = None, 0
+    for pdf in batches:
+        accepted, after = [], []
+        for who, start, amount in zip(pdf["account_id"], pdf["start_cents"], pdf["cents"]):
+            if who != account:
+                account, balance = who, int(start)
+            ok = not pd.isna(amount) and balance + int(amount) >= 0
+            balance += int(amount) if ok else 0
+            accepted.append(ok)
+            after.append(balance)
+        yield pd.DataFrame({"request_id": pdf["request_id"], "accepted": accepted, "cents_after": after})
+
+
+def wallet_topups(api_requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Apply top-up requests to their customers' balances in (received_at, request_id) order.
+
+    An amount is a JSON number, or text that is one once trimmed, rounded to cents. A request that
+    would take the balance below 0 is refused; refused requests change nothing."""
+    customers = account_roles(accounts).where("role = 'customer'").join(
+        accounts.select("user_id", (F.coalesce("balance", F.lit(0)) * 100).cast("long").alias("start_cents")), "user_id")
+    reqs = route_requests(api_requests, route="POST /wallet/topup").join(
+        customers.select(F.col("user_id").alias("account_id"), "start_cents"), "account_id", "left")
+    raw = py_strip(F.get_json_object("body", "$.amount"))
+    amount = F.when(raw.rlike(JSON_NUMBER), raw.try_cast(MONEY))
+    fault = (
+        F.when(F.col("start_cents").isNull(), F.lit("not_customer"))
+        .when(~json_is_object(F.col("body")), F.lit("bad_json"))
+        .when(~json_has_key(F.col("body"), "amount"), F.lit("missing_amount"))
+        .when(amount.isNull(), F.lit("bad_amount"))
+    )
+    judged = reqs.select("request_id", "account_id", "received_at", "start_cents", fault.alias("fault"),
+                         F.when(fault.isNull(), amount).alias("amount"))
+    folded = (
+        judged.where("start_cents IS NOT NULL")
+        .select("request_id", "account_id", "received_at", "start_cents", (F.col("amount") * 100).cast("long").alias("cents"))
+        .repartition("account_id").sortWithinPartitions("account_id", "received_at", "request_id")
+        .mapInPandas(_topup_stream, "request_id long, accepted boolean, cents_after long")
+    )
+    status = F.coalesce("fault", F.when(F.col("accepted"), "accepted").otherwise("below_zero"))
+    return judged.join(folded, "request_id", "left").select(
+        "request_id", "account_id", "received_at", status.alias("status"), "amount",
+        (F.col("cents_after").cast(T.DecimalType(20, 0)) / 100).cast(MONEY).alias("balance_after"))
+
+
 # ---------------------------------------------------------------------------------
 # Accounts
 # ---------------------------------------------------------------------------------

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vireo.operators import registry as R
 from vireo.operators import visits as V
-from vireo.sources.tables import read_table
+from vireo.session import scratch_path
+from vireo.sources.tables import read_table, write_split
 
 
 def _records(spark: SparkSession, d: str) -> DataFrame:
@@ -20,20 +19,15 @@ def _valid(spark: SparkSession, d: str) -> DataFrame:
     return R.valid_records(_records(spark, d))
 
 
-def patient_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.validate_records(_records(spark, tables_dir)).select("record_id", "valid", "reasons")
-
+def patient_record_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Judge patient records by the field rules.
 
-def run_patient_record_quarantine(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Write valid records, quarantined records with reasons, and failures per rule."""
-    checked = R.validate_records(_records(spark, tables_dir))
-    checked.write.mode("overwrite").parquet(os.path.join(out_dir, "checked_records"))
-    done = spark.read.parquet(os.path.join(out_dir, "checked_records"))
-    done.where("valid").drop("reasons", "valid").write.mode("overwrite").parquet(os.path.join(out_dir, "patients"))
-    done.where("NOT valid").write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    counts = R.failure_counts(done)
-    counts.write.mode("overwrite").json(os.path.join(out_dir, "failures_per_rule"))
-    return counts
+    Writes ``records`` (a folder of valid and one of quarantined records, with reasons) and
+    ``failures_per_rule``."""
+    out = out_dir or scratch_path(spark, "record-quarantine")
+    done = write_split(R.validate_records(_records(spark, tables_dir)), f"{out}/records", "valid")
+    R.failure_counts(done).write.json(f"{out}/failures_per_rule")
+    return done.select("record_id", "valid", "reasons")
 
 
 def patient_reading_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,19 +42,28 @@ def registry_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.registry_by_name(_valid(spark, tables_dir))
 
 
-def registry_text_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.text_blocks(_valid(spark, tables_dir))
-
+def registry_text_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid patients and their readings as six-line text blocks.
 
-def run_registry_text_export(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Write one text file set for patients and one for readings, blocks in id order."""
+    Writes text files under ``kind=patient`` and ``kind=reading``."""
     blocks = R.text_blocks(_valid(spark, tables_dir))
-    for kind in ("patient", "reading"):
-        (blocks.where(F.col("kind") == kind).orderBy("record_id", "seq").select("text")
-         .write.mode("overwrite").option("lineSep", "").text(os.path.join(out_dir, f"{kind}s")))
+    R.write_blocks(blocks, out_dir or scratch_path(spark, "registry-text"))
     return blocks
 
 
+def registry_text_import(spark: SparkSession, patient_files: str, reading_files: str, out_dir: str | None = None) -> DataFrame:
+    """Load text files of six-line patient and reading records; gives each patient and its readings' counts.
+
+    Writes ``patients`` (one folder per status) and ``readings`` (a folder of loaded ones, and one of
+    those set aside: incomplete, badly dated, or of a patient that was not loaded)."""
+    out = out_dir or scratch_path(spark, "registry-import")
+    patients = write_split(R.loaded_patients(spark, patient_files), f"{out}/patients", "status")
+    readings = write_split(R.loaded_readings(spark, reading_files, patients), f"{out}/readings", "loaded")
+    counts = readings.groupBy("record_id").agg(
+        F.count_if("loaded").alias("readings_loaded"), F.count_if(~F.col("loaded")).alias("readings_set_aside"))
+    return patients.join(counts, "record_id", "left").fillna(0, ["readings_loaded", "readings_set_aside"])
+
+
 def visit_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.durations(read_table(spark, tables_dir, "er_visits"))
 

@@ -1,17 +1,17 @@
 """Sensor cleaning and profiling jobs over a folder of tables.
 
 Each function takes a session and the folder that holds the tables and returns the
-job's result as a lazy DataFrame. ``run_sensor_clean_job`` also writes its outputs.
+job's result as a DataFrame; ``sensor_clean_job`` also writes its outputs.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vireo.operators import sensors as S
+from vireo.session import scratch_path
+from vireo.sources.sensor_csv import read_recordings
 from vireo.sources.tables import read_table
 
 
@@ -23,23 +23,27 @@ def cleaned(spark: SparkSession, tables_dir: str) -> S.CleanResult:
     return S.clean_samples(raw_samples(spark, tables_dir))
 
 
-def sensor_clean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Samples kept after dropping non-finite rows and pooled acceleration z-score outliers."""
-    return cleaned(spark, tables_dir).kept
-
+def sensor_clean_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Samples kept after dropping non-finite rows and pooled acceleration z-score outliers.
 
-def run_sensor_clean_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Write the cleaned table, the quarantined rows with reasons, and counts per reason."""
+    Writes ``samples_clean``, ``samples_rejected`` with the reason, and ``rejection_counts``."""
+    out = out_dir or scratch_path(spark, "sensor-clean")
     result = cleaned(spark, tables_dir)
-    result.kept.write.mode("overwrite").parquet(os.path.join(out_dir, "samples_clean"))
-    result.rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "samples_rejected"))
-    counts = S.rejection_counts(spark.read.parquet(os.path.join(out_dir, "samples_rejected")))
-    counts.write.mode("overwrite").json(os.path.join(out_dir, "rejection_counts"))
-    return spark.read.json(os.path.join(out_dir, "rejection_counts"))
+    result.kept.write.parquet(f"{out}/samples_clean")
+    result.rejected.write.parquet(f"{out}/samples_rejected")
+    S.rejection_counts(spark.read.parquet(f"{out}/samples_rejected")).write.json(f"{out}/rejection_counts")
+    return spark.read.parquet(f"{out}/samples_clean")
+
+
+def sensor_csv_load_job(spark: SparkSession, files: str, out_dir: str | None = None) -> DataFrame:
+    """Load a folder tree of raw recordings in CSV files into one typed sample table, ``samples``."""
+    out = out_dir or scratch_path(spark, "sensor-load")
+    read_recordings(spark, files).write.parquet(f"{out}/samples")
+    return spark.read.parquet(f"{out}/samples")
 
 
 def clean_magnitudes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.magnitudes(sensor_clean_job(spark, tables_dir))
+    return S.magnitudes(cleaned(spark, tables_dir).kept)
 
 
 def sensor_magnitudes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +76,7 @@ def magnitude_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def activity_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.class_balance(sensor_clean_job(spark, tables_dir))
+    return S.class_balance(cleaned(spark, tables_dir).kept)
 
 
 def sensor_label_names(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vireo.operators import signal as G
-from vireo.plans.sensors import KEPT_SAMPLES_SQL, raw_samples, sensor_clean_job
+from vireo.plans.sensors import KEPT_SAMPLES_SQL, cleaned, raw_samples
 
 
 def windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return G.windows_by_count(sensor_clean_job(spark, tables_dir))
+    return G.windows_by_count(cleaned(spark, tables_dir).kept)
 
 
 def sensor_windows_by_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """Metro ticketing jobs over a folder of tables.
 
-Each function takes a session and the folder holding the tables and returns a lazy
-DataFrame; the ``run_*`` functions also write the job's outputs under ``out_dir``.
+Each function takes a session and the folder holding the tables and returns a DataFrame.
+Jobs that write tables put them in ``out_dir``, where none of these may exist yet, or in a new
+folder on shared storage, and return rows read back from them.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vireo.operators import transit as X
 from vireo.session import cut_lineage, scratch_path
-from vireo.sources.tables import read_table
+from vireo.sources.tables import read_table, write_split
 
 DEFAULT_SPEND_AS_OF = "2026-09-01 00:00:00"
 DEFAULT_DEPARTURES_AS_OF = "2026-03-02 07:00:00"
@@ -60,25 +60,19 @@ def ticket_validity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.ticket_validity_check(_t(spark, tables_dir, "tickets"), _t(spark, tables_dir, "fares"))
 
 
-def ticket_purchase_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.price_purchases(
+def ticket_purchase_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Price every purchase request and issue a ticket or a reason for the rejection.
+
+    Writes ``purchases`` (one folder per status: issued tickets, and rejected requests by reason)
+    and ``status_counts``."""
+    out = out_dir or scratch_path(spark, "ticket-purchase")
+    priced = X.price_purchases(
         _t(spark, tables_dir, "api_requests"), _t(spark, tables_dir, "accounts"), _t(spark, tables_dir, "metro_lines"),
         _t(spark, tables_dir, "fares"), _t(spark, tables_dir, "promotions"),
     )
-
-
-def run_ticket_purchase_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Write issued tickets, rejected requests with their reason, and counts per status."""
-    priced = ticket_purchase_job(spark, tables_dir)
-    path = os.path.join(out_dir, "purchases")
-    priced.write.mode("overwrite").parquet(path)
-    done = spark.read.parquet(path)
-    done.where("status = 'issued'").write.mode("overwrite").parquet(os.path.join(out_dir, "issued_tickets"))
-    done.where("status <> 'issued'").select("request_id", "account_id", F.col("status").alias("reason")).write.mode(
-        "overwrite").parquet(os.path.join(out_dir, "rejected_requests"))
-    counts = done.groupBy("status").agg(F.count(F.lit(1)).alias("requests"))
-    counts.write.mode("overwrite").json(os.path.join(out_dir, "status_counts"))
-    return counts
+    done = write_split(priced, f"{out}/purchases", "status")
+    done.groupBy("status").agg(F.count(F.lit(1)).alias("requests")).write.json(f"{out}/status_counts")
+    return done
 
 
 def tap_eligibility(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,30 +88,29 @@ def tap_nearest_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.nearest_trip(elig, _t(spark, tables_dir, "trips"))
 
 
-def tap_admission_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _admitted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.admit_taps(
         _t(spark, tables_dir, "gate_taps"), _t(spark, tables_dir, "tickets"), _t(spark, tables_dir, "metro_lines"),
         _t(spark, tables_dir, "trips"), _t(spark, tables_dir, "fares"),
     )
 
 
-def run_tap_admission_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Write accepted taps as validations, refused taps with reason, and counts per status."""
-    path = os.path.join(out_dir, "tap_decisions")
-    tap_admission_job(spark, tables_dir).write.mode("overwrite").parquet(path)
-    done = spark.read.parquet(path)
-    vals = X.validations(done, _t(spark, tables_dir, "gate_taps"), _t(spark, tables_dir, "trips"),
-                         _t(spark, tables_dir, "tickets"))
-    vals.write.mode("overwrite").parquet(os.path.join(out_dir, "validations"))
-    done.where("status <> 'accepted'").write.mode("overwrite").parquet(os.path.join(out_dir, "refused_taps"))
-    counts = done.groupBy("status").agg(F.count(F.lit(1)).alias("taps"))
-    counts.write.mode("overwrite").json(os.path.join(out_dir, "status_counts"))
-    return counts
+def tap_admission_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Admit or refuse every gate tap in time order.
+
+    Writes ``taps`` (one folder per status, so refused taps lie by reason), ``validations`` (accepted
+    taps with line and customer) and ``status_counts``."""
+    out = out_dir or scratch_path(spark, "tap-admission")
+    done = write_split(_admitted(spark, tables_dir), f"{out}/taps", "status")
+    X.validations(done, _t(spark, tables_dir, "gate_taps"), _t(spark, tables_dir, "trips"),
+                  _t(spark, tables_dir, "tickets")).write.parquet(f"{out}/validations")
+    done.groupBy("status").agg(F.count(F.lit(1)).alias("taps")).write.json(f"{out}/status_counts")
+    return done
 
 
 def _validations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.validations(
-        tap_admission_job(spark, tables_dir), _t(spark, tables_dir, "gate_taps"), _t(spark, tables_dir, "trips"),
+        _admitted(spark, tables_dir), _t(spark, tables_dir, "gate_taps"), _t(spark, tables_dir, "trips"),
         _t(spark, tables_dir, "tickets"),
     )
 
@@ -131,45 +124,57 @@ def line_monthly_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def next_departures(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_DEPARTURES_AS_OF) -> DataFrame:
-    return X.next_departures(_t(spark, tables_dir, "trips"), _validations(spark, tables_dir), as_of)
+    """The next trips and their free seats; only taps of those trips' lines and days are admitted."""
+    trips = _t(spark, tables_dir, "trips")
+    coming = X.upcoming_trips(trips, as_of)
+    taps, tickets, trips = X.on_same_line_days(
+        coming, _t(spark, tables_dir, "gate_taps"), _t(spark, tables_dir, "tickets"), trips)
+    admitted = X.admit_taps(taps, tickets, _t(spark, tables_dir, "metro_lines"), trips, _t(spark, tables_dir, "fares"))
+    return X.next_departures(coming, admitted)
 
 
 def line_top_spenders(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_SPEND_AS_OF) -> DataFrame:
     return X.top_spenders(_t(spark, tables_dir, "tickets"), _t(spark, tables_dir, "accounts"), as_of)
 
 
-def wallet_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.wallet_ledger(_t(spark, tables_dir, "wallet_moves"))
+def wallet_ledger_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay wallet moves, refusing those that would make a balance negative.
+
+    Writes ``moves`` (a folder of accepted and one of refused moves) and the final ``balances``."""
+    out = out_dir or scratch_path(spark, "wallet-ledger")
+    done = write_split(X.wallet_ledger(_t(spark, tables_dir, "wallet_moves")), f"{out}/moves", "accepted")
+    X.final_balances(done).write.parquet(f"{out}/balances")
+    return done
+
 
+def wallet_topup_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply every wallet top-up request to its customer's balance, or refuse it with a reason.
 
-def run_wallet_ledger_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Write accepted moves, refused moves and the final balance per customer."""
-    path = os.path.join(out_dir, "ledger")
-    wallet_ledger_job(spark, tables_dir).write.mode("overwrite").parquet(path)
-    done = spark.read.parquet(path)
-    done.where("accepted").write.mode("overwrite").parquet(os.path.join(out_dir, "accepted_moves"))
-    done.where("NOT accepted").write.mode("overwrite").parquet(os.path.join(out_dir, "refused_moves"))
-    balances = X.final_balances(done)
-    balances.write.mode("overwrite").parquet(os.path.join(out_dir, "balances"))
-    return balances
+    Writes ``topups`` (one folder per status), the accepted ones as ``wallet_moves``, and the new
+    ``balances`` of customers with a request."""
+    out = out_dir or scratch_path(spark, "wallet-topup")
+    done = write_split(X.wallet_topups(_t(spark, tables_dir, "api_requests"), _t(spark, tables_dir, "accounts")),
+                       f"{out}/topups", "status")
+    done.where("status = 'accepted'").select(
+        F.col("request_id").alias("move_id"), F.col("account_id").alias("customer_id"), "amount", F.lit("topup").alias("kind"),
+        F.col("received_at").alias("moved_at")).write.parquet(f"{out}/wallet_moves")
+    done.where("status <> 'not_customer'").groupBy(F.col("account_id").alias("customer_id")).agg(
+        F.max_by("balance_after", F.struct("received_at", "request_id")).alias("balance")).write.parquet(f"{out}/balances")
+    return done.drop("received_at")
 
 
 def account_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.account_roles(_t(spark, tables_dir, "accounts"))
 
 
-def account_registration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.register_accounts(_t(spark, tables_dir, "accounts"))
+def account_registration(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay sign-ups in order and refuse those that reuse a taken email, tax number or phone.
 
-
-def run_account_registration(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    decided = account_registration(spark, tables_dir)
+    Writes ``registrations`` (one folder per reason) and the rows of ``accepted_accounts``."""
+    out = out_dir or scratch_path(spark, "account-registration")
     accounts = _t(spark, tables_dir, "accounts")
-    decided.write.mode("overwrite").parquet(os.path.join(out_dir, "registration"))
-    done = spark.read.parquet(os.path.join(out_dir, "registration"))
-    accounts.join(done.where("reason = 'accepted'"), on="user_id", how="left_semi").write.mode("overwrite").parquet(
-        os.path.join(out_dir, "accepted_accounts"))
-    done.where("reason <> 'accepted'").write.mode("overwrite").parquet(os.path.join(out_dir, "refused_accounts"))
+    done = write_split(X.register_accounts(accounts), f"{out}/registrations", "reason")
+    accounts.join(done.where("reason = 'accepted'"), "user_id", "left_semi").write.parquet(f"{out}/accepted_accounts")
     return done
 
 
@@ -178,54 +183,43 @@ def metro_constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.constraint_audit({n: _t(spark, tables_dir, n) for n in names})
 
 
-def account_cascade_delete(spark: SparkSession, tables_dir: str, ids: Sequence[int] = DEFAULT_DELETE_IDS) -> DataFrame:
-    report, _ = X.cascade_delete(
-        spark, ids, _t(spark, tables_dir, "accounts"), _t(spark, tables_dir, "tickets"),
-        _t(spark, tables_dir, "gate_taps"), _t(spark, tables_dir, "wallet_moves"),
-    )
-    return report
+def account_cascade_delete(spark: SparkSession, tables_dir: str, ids: Sequence[int] = DEFAULT_DELETE_IDS,
+                           out_dir: str | None = None) -> DataFrame:
+    """Remove accounts and what hangs off them; gives the rows removed per listed id.
 
-
-def run_account_cascade_delete(spark: SparkSession, tables_dir: str, out_dir: str, ids: Sequence[int]) -> DataFrame:
+    Writes what remains of ``accounts``, ``tickets``, ``gate_taps`` and ``wallet_moves``."""
+    out = out_dir or scratch_path(spark, "account-delete")
     report, remaining = X.cascade_delete(
         spark, ids, _t(spark, tables_dir, "accounts"), _t(spark, tables_dir, "tickets"),
         _t(spark, tables_dir, "gate_taps"), _t(spark, tables_dir, "wallet_moves"),
     )
-    for name, df in remaining.items():
-        df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
-    report.write.mode("overwrite").parquet(os.path.join(out_dir, "delete_report"))
-    return spark.read.parquet(os.path.join(out_dir, "delete_report"))
+    for name, rows in remaining.items():
+        rows.write.parquet(f"{out}/{name}")
+    return report
 
 
-def fare_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fares = _t(spark, tables_dir, "fares")
-    changes = X.fare_changes(_t(spark, tables_dir, "api_requests"), _t(spark, tables_dir, "accounts"), fares)
-    return X.apply_fare_changes(changes, fares)
+def fare_change_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply fare change requests to the price history.
 
-
-def run_fare_change_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    Writes the new ``fare_history`` and ``rejected_changes`` with their reason."""
+    out = out_dir or scratch_path(spark, "fare-change")
     fares = _t(spark, tables_dir, "fares")
     changes = X.fare_changes(_t(spark, tables_dir, "api_requests"), _t(spark, tables_dir, "accounts"), fares)
-    X.apply_fare_changes(changes, fares).write.mode("overwrite").parquet(os.path.join(out_dir, "fare_history"))
-    changes.where("reason <> 'applied'").write.mode("overwrite").parquet(os.path.join(out_dir, "rejected_changes"))
-    return spark.read.parquet(os.path.join(out_dir, "fare_history"))
+    X.apply_fare_changes(changes, fares).write.parquet(f"{out}/fare_history")
+    changes.where("reason <> 'applied'").write.parquet(f"{out}/rejected_changes")
+    return spark.read.parquet(f"{out}/fare_history")
 
 
-def line_settings_update_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = _t(spark, tables_dir, "metro_lines")
-    changes = X.line_changes(_t(spark, tables_dir, "api_requests"), _t(spark, tables_dir, "accounts"), lines)
-    return X.apply_line_changes(changes, lines)
+def line_settings_update_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply line operation changes; the last one of each line wins.
 
-
-def run_line_settings_update_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    Writes the new ``line_settings`` and ``rejected_changes`` with their reason."""
+    out = out_dir or scratch_path(spark, "line-settings")
     lines = _t(spark, tables_dir, "metro_lines")
     changes = X.line_changes(_t(spark, tables_dir, "api_requests"), _t(spark, tables_dir, "accounts"), lines)
-    X.apply_line_changes(changes, lines).write.mode("overwrite").parquet(os.path.join(out_dir, "line_settings"))
-    changes.where("reason <> 'applied'").write.mode("overwrite").parquet(os.path.join(out_dir, "rejected_changes"))
-    return spark.read.parquet(os.path.join(out_dir, "line_settings"))
-
-
-# Reference SQL (DuckDB dialect), written independently of the DataFrame code above.
+    X.apply_line_changes(changes, lines).write.parquet(f"{out}/line_settings")
+    changes.where("reason <> 'applied'").write.parquet(f"{out}/rejected_changes")
+    return spark.read.parquet(f"{out}/line_settings")
 
 
 def ticketing_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,6 +240,8 @@ def ticketing_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/refused")
 
 
+# Reference SQL (DuckDB dialect), written independently of the DataFrame code above.
+
 TICKETING_APPEND_JOB_SQL = """
 WITH c AS (SELECT user_id FROM accounts WHERE tax_no IS NOT NULL),
 p AS (SELECT DISTINCT * FROM promotions), t AS (SELECT DISTINCT * FROM tickets),

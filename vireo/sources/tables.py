@@ -141,3 +141,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(tables_dir, name))
+
+
+def write_split(df: DataFrame, path: str, column: str) -> DataFrame:
+    """Write rows in one pass, into a folder for each value of ``column``, and read them back."""
+    df.write.partitionBy(column).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
