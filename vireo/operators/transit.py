@@ -611,37 +611,31 @@ def register_accounts(accounts: DataFrame) -> DataFrame:
     """Replay sign-ups in (created_at, user_id) order; refuse one whose email, tax number
     or phone equals that of an account accepted before it.
 
-    Each round decides every pending account none of whose values is shared with an
-    earlier pending account: it is refused if an earlier accepted account holds one of
-    its values (the first key in rule order names the reason) and accepted otherwise.
-    The first pending account is always decided, and usually most are, so few rounds
-    are needed; each round is a handful of key aggregations and joins.
+    Accounts that share no value are accepted at once. Each round then decides every pending
+    account none of whose values is shared with an earlier pending one: it is refused if an
+    earlier accepted account holds one of its values (the first key in rule order names the
+    reason) and accepted otherwise. The first pending account is always decided.
     """
-    rank = F.struct("created_at", "user_id")
-    state = accounts.select("user_id", rank.alias("__ord"), *[k for k, _ in UNIQUE_KEYS]).withColumn(
-        "reason", F.lit(None).cast("string")
-    )
-    while True:
-        pending = state.where(F.col("reason").isNull())
-        accepted = state.where(F.col("reason") == "accepted")
-        cur = state
-        for key, _label in UNIQUE_KEYS:
-            first_pending = pending.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("__ord").alias(f"__p_{key}"))
-            first_acc = accepted.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("__ord").alias(f"__a_{key}"))
-            cur = cur.join(first_pending, on=key, how="left").join(first_acc, on=key, how="left")
-        blocked = F.lit(False)
-        for key, _label in UNIQUE_KEYS:
-            blocked = blocked | F.coalesce(F.col(f"__p_{key}") < F.col("__ord"), F.lit(False))
-        decide = F.lit("accepted")
-        for key, label in reversed(UNIQUE_KEYS):
-            taken = F.coalesce(F.col(f"__a_{key}") < F.col("__ord"), F.lit(False))
-            decide = F.when(taken, F.lit(label)).otherwise(decide)
-        new_reason = F.when(F.col("reason").isNotNull(), F.col("reason")).when(~blocked, decide)
-        state = cut_lineage(
-            cur.select("user_id", "__ord", *[k for k, _ in UNIQUE_KEYS], new_reason.alias("reason"))
-        )
-        if state.where(F.col("reason").isNull()).isEmpty():
-            return state.select("user_id", "reason")
+    labels = [label for _, label in UNIQUE_KEYS]
+    values = F.array(*[F.struct(F.lit(i).alias("rule"), F.col(key).alias("value")) for i, (key, _) in enumerate(UNIQUE_KEYS)])
+    claims = accounts.select("user_id", F.struct("created_at", "user_id").alias("ord"), F.inline(values)).where(
+        "value IS NOT NULL")
+    shared = claims.groupBy("rule", "value").count().where("count > 1").select("rule", "value")
+    contested = claims.join(shared, ["rule", "value"], "left_semi").withColumn("reason", F.lit(None).cast("string"))
+    state = cut_lineage(contested)
+    while not state.where("reason IS NULL").isEmpty():
+        firsts = state.groupBy("rule", "value").agg(
+            F.min(F.when(F.col("reason").isNull(), F.col("ord"))).alias("pending"),
+            F.min(F.when(F.col("reason") == "accepted", F.col("ord"))).alias("holder"))
+        decided = state.where("reason IS NULL").join(firsts, ["rule", "value"]).groupBy("user_id").agg(
+            F.max(F.col("pending") < F.col("ord")).alias("blocked"),
+            F.min(F.when(F.col("holder") < F.col("ord"), F.col("rule"))).alias("taken"),
+        ).where("NOT blocked").select("user_id", F.coalesce(
+            F.get(F.array(*map(F.lit, labels)), "taken"), F.lit("accepted")).alias("now"))
+        state = cut_lineage(state.join(decided, "user_id", "left").select(
+            "user_id", "ord", "rule", "value", F.coalesce("reason", "now").alias("reason")))
+    outcome = state.select("user_id", "reason").distinct()
+    return accounts.select("user_id").join(outcome, "user_id", "left").fillna("accepted", ["reason"])
 
 
 def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
