@@ -11,6 +11,8 @@ on what was accepted before are folded in order per closed state key.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -639,42 +641,48 @@ def register_accounts(accounts: DataFrame) -> DataFrame:
 
 
 def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """Violation counts per (table, rule) of the ticketing schema's keys and checks."""
-    acc, tk, tp, mv = tables["accounts"], tables["tickets"], tables["gate_taps"], tables["wallet_moves"]
-    trips, fares, promos, lines = tables["trips"], tables["fares"], tables["promotions"], tables["metro_lines"]
+    """Violation counts per (table, rule) of the ticketing schema's keys and checks.
+
+    One aggregation per table counts its repeated keys, and one its broken references and ranges."""
+    lines, fares = tables["metro_lines"], tables["fares"]
+    users, line_ids = tables["accounts"].select("user_id"), lines.select("line_id")
+    sold, stations = tables["tickets"].select("ticket_id"), line_stops(lines).select("station_id")
     parts: list[DataFrame] = []
 
-    def count_df(name: str, rule: str, df: DataFrame) -> None:
-        parts.append(df.agg(F.count(F.lit(1)).alias("violations")).select(
-            F.lit(name).alias("table_name"), F.lit(rule).alias("rule"), "violations"))
-
-    def repeated(name: str, rule: str, df: DataFrame, col: str) -> None:
-        count_df(name, rule, df.where(F.col(col).isNotNull()).groupBy(col).count().where("count > 1"))
-
-    for name, df in (("accounts", acc), ("tickets", tk), ("gate_taps", tp), ("wallet_moves", mv),
-                     ("trips", trips), ("fares", fares), ("promotions", promos), ("metro_lines", lines)):
-        repeated(name, "pk", df, df.columns[0])
-    for col in ("email", "username", "tax_no", "phone"):
-        repeated("accounts", f"unique_{col}", acc, col)
-    users = acc.select(F.col("user_id").alias("customer_id"))
-    for name, df in (("tickets", tk), ("gate_taps", tp), ("wallet_moves", mv)):
-        count_df(name, "fk_customer", df.join(users, on="customer_id", how="left_anti"))
-    prods = F.broadcast(fares.select("product_id").distinct())
-    line_ids = F.broadcast(lines.select("line_id"))
-    count_df("tickets", "fk_product", tk.join(prods, on="product_id", how="left_anti"))
-    count_df("tickets", "fk_line", tk.where(F.col("line_id").isNotNull()).join(line_ids, on="line_id", how="left_anti"))
-    count_df("gate_taps", "fk_ticket", tp.join(tk.select("ticket_id"), on="ticket_id", how="left_anti"))
-    stations = F.broadcast(line_stops(lines).select("station_id").distinct())
-    count_df("gate_taps", "fk_station", tp.join(stations, on="station_id", how="left_anti"))
-    count_df("trips", "fk_line", trips.join(line_ids, on="line_id", how="left_anti"))
-    count_df("accounts", "check_nonnegative", acc.where(F.col("balance") < 0))
-    count_df("tickets", "check_nonnegative", tk.where(F.col("paid") < 0))
-    count_df("fares", "check_nonnegative", fares.where(F.col("price") < 0))
-    count_df("promotions", "check_discount", promos.where(~F.col("discount_pct").between(0, 100)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("table_name", "rule", F.col("violations").cast("long"))
+    def count(name: str, df: DataFrame, broken: dict[str, Column]) -> None:
+        row = df.agg(*[F.count_if(cond).alias(rule) for rule, cond in broken.items()])
+        parts.append(row.select(F.lit(name).alias("table_name"), F.inline(F.array(*[
+            F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("violations")) for rule in broken]))))
+
+    for name, df in tables.items():
+        keys = {"pk": df.columns[0]}
+        if name == "accounts":
+            keys |= {f"unique_{c}": c for c in ("email", "username", "tax_no", "phone")}
+        values = df.select(F.inline(F.array(*[
+            F.struct(F.lit(rule).alias("rule"), F.col(c).cast("string").alias("value")) for rule, c in keys.items()])))
+        repeated = values.where("value IS NOT NULL").groupBy("rule", "value").count().where("count > 1")
+        count(name, repeated, {rule: F.col("rule") == rule for rule in keys})
+
+    def refer(df: DataFrame, references: dict[str, DataFrame]) -> DataFrame:
+        """Add ``no_<column>``: whether no row of the other table has the value."""
+        for column, other in references.items():
+            ids = other.select(F.col(other.columns[0]).alias(column)).distinct().withColumn("__known", F.lit(True))
+            df = df.join(ids, column, "left").withColumn(f"no_{column}", F.col("__known").isNull()).drop("__known")
+        return df
+
+    no_line = F.col("no_line_id") & F.col("line_id").isNotNull()
+    count("tickets", refer(tables["tickets"], {
+        "customer_id": users, "product_id": fares.select("product_id"), "line_id": line_ids}), {
+        "fk_customer": F.col("no_customer_id"), "fk_product": F.col("no_product_id"), "fk_line": no_line,
+        "check_nonnegative": F.col("paid") < 0})
+    count("gate_taps", refer(tables["gate_taps"], {"customer_id": users, "ticket_id": sold, "station_id": stations}), {
+        "fk_customer": F.col("no_customer_id"), "fk_ticket": F.col("no_ticket_id"), "fk_station": F.col("no_station_id")})
+    count("wallet_moves", refer(tables["wallet_moves"], {"customer_id": users}), {"fk_customer": F.col("no_customer_id")})
+    count("trips", refer(tables["trips"], {"line_id": line_ids}), {"fk_line": F.col("no_line_id")})
+    count("accounts", tables["accounts"], {"check_nonnegative": F.col("balance") < 0})
+    count("fares", fares, {"check_nonnegative": F.col("price") < 0})
+    count("promotions", tables["promotions"], {"check_discount": ~F.col("discount_pct").between(0, 100)})
+    return reduce(DataFrame.unionByName, parts)
 
 
 def cascade_delete(spark: SparkSession, ids: Sequence[int], accounts: DataFrame, tickets: DataFrame,
