@@ -2,7 +2,7 @@
 
 Each function takes a session and the folder holding the tables and returns a DataFrame.
 Jobs that write tables put them in ``out_dir``, where none of these may exist yet, or in a new
-folder on shared storage, and return rows read back from them.
+folder on shared storage. All but the account deletion return rows read back from them.
 """
 
 from __future__ import annotations
