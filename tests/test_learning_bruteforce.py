@@ -40,6 +40,35 @@ def test_relieff_matches_numpy(spark):
         assert got[j] == pytest.approx(want[j], rel=1e-6, abs=1e-6)
 
 
+def test_neighbours_come_from_all_reference_rows(spark, monkeypatch):
+    """More reference rows than a task holds at once, with ties and a class of three rows."""
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 12, (150, 2)).astype(float)
+    y = np.where(np.arange(150) < 3, 2, 1)
+    df = spark.createDataFrame([(i // 10, i % 10, int(y[i]), x[i].tolist()) for i in range(150)],
+                               "recording_id long, window_id long, activity int, features array<double>")
+    weights = [r.weight for r in L.relieff(df, k=5).orderBy("feature_index").collect()]
+    monkeypatch.setattr(L, "BLOCK_REFERENCES", 40)
+    monkeypatch.setattr(L, "MOST_REFERENCES", 40)
+    got = {}
+    for r in L.knn_join(df, df, 5, metric="manhattan", ref_group="activity").collect():
+        got.setdefault((r.recording_id * 10 + r.window_id, r.activity), {})[r["rank"]] = r.nb_recording_id * 10 + r.nb_window_id
+    for i in range(150):
+        dist = np.abs(x - x[i]).sum(axis=1)
+        for c in (1, 2):
+            near = sorted(np.flatnonzero(y == c), key=lambda j: (dist[j], j))[:5]
+            assert got[i, c] == dict(enumerate(near, 1))
+    assert [r.weight for r in L.relieff(df, k=5).orderBy("feature_index").collect()] == pytest.approx(weights)
+    assert L.smote(df, 1, k=5).where("is_synthetic").count() == 147
+
+
+def test_each_row_of_a_large_table_finds_itself(spark):
+    df = spark.range(25_000).select(F.lit(1).cast("long").alias("recording_id"), F.col("id").alias("window_id"),
+                                    F.array(F.col("id").cast("double")).alias("features"))
+    got = L.knn_join(df.where("window_id % 500 = 0"), df, 1).collect()
+    assert len(got) == 50 and all(r.nb_window_id == r.window_id and r.distance == 0 for r in got)
+
+
 def test_pca_shares_match_numpy(spark):
     folder = tables_dir("sf0.01")
     train = [r for r in learning.standardized(spark, folder).collect() if r.split == "train"]

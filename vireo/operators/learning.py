@@ -2,22 +2,24 @@
 classification metrics, oversampling and clustering.
 
 Vectors are ``array<double>`` columns. Only model-sized results (per-feature means,
-deviations, scores, centres, a handful of metrics) reach the driver, and a bounded number
-of labelled windows that the k-NN join sends to all tasks; queries stay where they are.
+deviations, scores, centres, a handful of metrics) reach the driver, and the reference
+windows of the k-NN join, which it sends to all tasks in blocks of bounded size.
 """
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from vireo.operators.ordered import hash_rank_bucket, positions_within
+from vireo.session import scratch_path
 
 METRICS = ("euclidean", "manhattan", "cosine", "chebyshev")
 WINDOW_ID = ("recording_id", "window_id")
@@ -178,30 +180,17 @@ def _distances(q: np.ndarray, r: np.ndarray, metric: str) -> np.ndarray:
 KNN_SCHEMA = ("recording_id long, window_id long, group long, rank int, "
               "nb_recording_id long, nb_window_id long, distance double")
 
-# Reference rows that every task gets, at most; a seeded hash draws them from a larger table.
+# Reference rows that a task holds at once, about.
+BLOCK_REFERENCES = 20_000
+# Reference rows that a classifier keeps, at most; a seeded hash draws them from a larger table.
 MOST_REFERENCES = 20_000
 QUERY_ROWS = 256
 
 
-def knn_join(
-    queries: DataFrame, refs: DataFrame, k: int, metric: str = "euclidean", vec: str = "features",
-    ref_group: str | None = None, most_refs: int = MOST_REFERENCES,
-) -> DataFrame:
-    """For every query row, the k nearest reference rows (per ``ref_group`` value when
-    given), ties broken by the smaller (recording_id, window_id). Output columns:
-    recording_id, window_id, [group,] rank, nb_recording_id, nb_window_id, distance.
-
-    The labelled reference rows are sent to all tasks, so queries are never shuffled. Up to
-    ``most_refs`` of them the neighbours are exact; of a larger table that many are drawn.
-    Without reference rows there are no neighbours."""
-    if metric not in METRICS:
-        raise ValueError(f"unknown metric {metric!r}; use one of {', '.join(METRICS)}")
-    group = F.col(ref_group).cast("long") if ref_group else F.lit(0).cast("long")
-    drawn = refs.select(*WINDOW_ID, group.alias("g"), F.col(vec).alias("v")).where("g IS NOT NULL")
-    rows = drawn.orderBy(F.xxhash64(*WINDOW_ID, F.lit(7)), *WINDOW_ID).limit(most_refs).collect()
-    rows.sort(key=lambda r: (r["g"], *(r[c] for c in WINDOW_ID)))
+def _nearest_in(queries: DataFrame, refs: Sequence[Row], k: int, metric: str, vec: str) -> DataFrame:
+    """The k nearest of the collected reference rows for every query row and group."""
     groups = {}
-    for g, own in itertools.groupby(rows, key=lambda r: r["g"]):
+    for g, own in itertools.groupby(sorted(refs, key=lambda r: (r["g"], *(r[c] for c in WINDOW_ID))), key=lambda r: r["g"]):
         own = list(own)
         groups[g] = [np.array([r[c] for r in own]) for c in WINDOW_ID] + [np.array([r["v"] for r in own], dtype=np.float64)]
     shared = queries.sparkSession.sparkContext.broadcast(groups)
@@ -226,7 +215,38 @@ def knn_join(
                         "nb_recording_id": recording[cols], "nb_window_id": window[cols], "distance": dist[lines, cols],
                     })
 
-    found = queries.select(*WINDOW_ID, vec).mapInPandas(nearest, KNN_SCHEMA)
+    return queries.select(*WINDOW_ID, vec).mapInPandas(nearest, KNN_SCHEMA)
+
+
+def knn_join(
+    queries: DataFrame, refs: DataFrame, k: int, metric: str = "euclidean", vec: str = "features",
+    ref_group: str | None = None, most_refs: int | None = None,
+) -> DataFrame:
+    """For every query row, the k nearest reference rows (per ``ref_group`` value when
+    given), ties broken by the smaller (recording_id, window_id). Output columns:
+    recording_id, window_id, [group,] rank, nb_recording_id, nb_window_id, distance.
+
+    Reference rows are sent to all tasks, so query vectors are never shuffled. A table larger
+    than a block is saved and sent block by block, and the best of all blocks are kept. With
+    ``most_refs``, a larger table is reduced to that many rows drawn by hash, which is enough
+    to fit a classifier. Without reference rows there are no neighbours."""
+    if metric not in METRICS:
+        raise ValueError(f"unknown metric {metric!r}; use one of {', '.join(METRICS)}")
+    group = F.col(ref_group).cast("long") if ref_group else F.lit(0).cast("long")
+    refs = refs.select(*WINDOW_ID, group.alias("g"), F.col(vec).alias("v")).where("g IS NOT NULL")
+    order = F.xxhash64(*WINDOW_ID, F.lit(7))
+    rows = refs.orderBy(order, *WINDOW_ID).limit(most_refs or BLOCK_REFERENCES + 1).collect()
+    if most_refs or len(rows) <= BLOCK_REFERENCES:
+        found = _nearest_in(queries, rows, k, metric, vec)
+    else:
+        spark, path = queries.sparkSession, scratch_path(queries.sparkSession, "neighbours")
+        refs.write.parquet(f"{path}/refs")
+        queries.select(*WINDOW_ID, vec).write.parquet(f"{path}/queries")
+        refs, queries = spark.read.parquet(f"{path}/refs"), spark.read.parquet(f"{path}/queries")
+        blocks = math.ceil(refs.count() / BLOCK_REFERENCES)
+        parts = [_nearest_in(queries, refs.where(F.pmod(order, F.lit(blocks)) == i).collect(), k, metric, vec) for i in range(blocks)]
+        best = Window.partitionBy(*WINDOW_ID, "group").orderBy("distance", "nb_recording_id", "nb_window_id")
+        found = functools.reduce(DataFrame.unionByName, parts).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return found.withColumnRenamed("group", ref_group) if ref_group else found.drop("group")
 
 
@@ -538,14 +558,14 @@ def tune_k(split_vectors: DataFrame, k_values: Sequence[int], label: str = "acti
     train = split_vectors.where(F.col("split") == "train")
     val = split_vectors.where(F.col("split") == "validation")
     test = split_vectors.where(F.col("split") == "test")
-    votes = knn_vote_by_k(knn_join(val, train, max(k_values)), split_vectors, k_values, label=label)
+    votes = knn_vote_by_k(knn_join(val, train, max(k_values), most_refs=MOST_REFERENCES), split_vectors, k_values, label=label)
     truth = val.select(*WINDOW_ID, label)
     per_k = {r["k"]: float(r["f1"])
              for r in macro_f1_by(votes.join(truth, on=list(WINDOW_ID)), ["k"], true=label).collect()}
     scores = [(int(k), per_k.get(k, 0.0)) for k in k_values]
     best_k = sorted(scores, key=lambda kv: (-kv[1], kv[0]))[0][0]
     refs = split_vectors.where(F.col("split") != "test")
-    tpred = test.join(knn_vote(knn_join(test, refs, best_k), split_vectors, label=label), on=list(WINDOW_ID))
+    tpred = test.join(knn_vote(knn_join(test, refs, best_k, most_refs=MOST_REFERENCES), split_vectors, label=label), on=list(WINDOW_ID))
     m = classification_metrics(tpred, true=label).where(F.col("label").isNull()).first()
     acc, f1 = (m["accuracy"], m["f1"]) if m else (None, None)
     return {"scores": scores, "best_k": best_k, "test_accuracy": acc, "test_f1": f1}

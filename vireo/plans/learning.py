@@ -62,11 +62,11 @@ def relieff_feature_scores(spark: SparkSession, tables_dir: str, k: int = 10) ->
     return L.rank_scores(L.relieff(train, k=k), score="weight", top=None).select("feature_index", "weight", "rank")
 
 
-def _neighbours(spark: SparkSession, tables_dir: str, k: int, metric: str = "euclidean"):
+def _neighbours(spark: SparkSession, tables_dir: str, k: int, metric: str = "euclidean", most_refs: int | None = None):
     std = standardized(spark, tables_dir)
     train = std.where(F.col("split") == "train")
     rest = std.where(F.col("split") != "train")
-    return std, L.knn_join(rest, train, k, metric=metric)
+    return std, L.knn_join(rest, train, k, metric=metric, most_refs=most_refs)
 
 
 def window_knn_neighbours(spark: SparkSession, tables_dir: str, k: int = 3, metric: str = "euclidean") -> DataFrame:
@@ -74,7 +74,7 @@ def window_knn_neighbours(spark: SparkSession, tables_dir: str, k: int = 3, metr
 
 
 def knn_activity_classify(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
-    std, nbs = _neighbours(spark, tables_dir, k)
+    std, nbs = _neighbours(spark, tables_dir, k, most_refs=L.MOST_REFERENCES)
     votes = L.knn_vote(nbs, std)
     return std.where(F.col("split") != "train").join(votes, on=["recording_id", "window_id"]).select(
         "recording_id", "window_id", "split", "activity", "predicted")
@@ -99,7 +99,7 @@ def knn_tune_k(spark: SparkSession, tables_dir: str, k_values: tuple[int, ...] =
     train = std.where(F.col("split") == "train")
     val = std.where(F.col("split") == "validation")
     test = std.where(F.col("split") == "test")
-    nbs = L.knn_join(val, train, max(k_values))
+    nbs = L.knn_join(val, train, max(k_values), most_refs=L.MOST_REFERENCES)
     votes = L.knn_vote_by_k(nbs, std, k_values)
     truth = val.select("recording_id", "window_id", "activity")
     per_k = {r["k"]: float(r["f1"]) for r in L.macro_f1_by(votes.join(truth, on=["recording_id", "window_id"]),
@@ -107,7 +107,7 @@ def knn_tune_k(spark: SparkSession, tables_dir: str, k_values: tuple[int, ...] =
     scores = [(k, per_k.get(k, 0.0)) for k in k_values]
     best_k = sorted(scores, key=lambda kv: (-kv[1], kv[0]))[0][0]
     refs = std.where(F.col("split") != "test")
-    tpred = test.join(L.knn_vote(L.knn_join(test, refs, best_k), std), on=["recording_id", "window_id"])
+    tpred = test.join(L.knn_vote(L.knn_join(test, refs, best_k, most_refs=L.MOST_REFERENCES), std), on=["recording_id", "window_id"])
     m = L.classification_metrics(tpred).where(F.col("label").isNull()).first()
     acc, f1 = (m["accuracy"], m["f1"]) if m else (None, None)
     rows = [(k, f, k == best_k, acc if k == best_k else None, f1 if k == best_k else None) for k, f in scores]
