@@ -54,6 +54,18 @@ def test_context_lifts_the_score_of_held_out_texts(spark):
     assert r.score > 0.93 * r.base
 
 
+def test_every_preceding_word_is_a_context(spark, monkeypatch):
+    """Invented texts of 200 words, each of which has one follower, with none more common than the others."""
+    monkeypatch.setattr(language_model, "CHUNK_TOKENS", 5000)
+    monkeypatch.setattr(language_model, "SHARD_PAIRS", 4000)
+    rng = random.Random(6)
+    speak = lambda at: " ".join(f"w{(at + i) * 77 % 200}" for i in range(50))
+    rows = [(i, speak(rng.randrange(200)), i % 10 > 0) for i in range(400)]
+    got = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, train boolean")).where("NOT train")
+    r = got.agg(F.sum("score").alias("score"), F.sum("base_score").alias("base")).first()
+    assert r.score > 0.3 * r.base
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Invented insults, some of them in disguised spelling, in a share of the texts."""
     rng = random.Random(4)

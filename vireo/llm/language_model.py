@@ -1,10 +1,10 @@
 """A hierarchical Pitman-Yor language model over words, fitted and applied by Spark.
 
-Each context has a restaurant in which the training words sit down at tables; every table sends
-one customer to the parent restaurant that all contexts share, whose own base is uniform over
-the vocabulary and one unknown word. The context of a word is the last common word before it in
-its text. Seats are drawn by Gibbs sampling and the predictive probabilities are averaged over
-the samples.
+Every word that comes before another in training has a restaurant for the words that follow it;
+the start of a text has one, too. New tables there are served by the restaurant of the last common
+word before, which tells the language or subject of a text. Its tables send one customer each to
+the parent restaurant that all share, whose own base is uniform over the vocabulary and one unknown
+word. Seats are drawn by Gibbs sampling and averaged over the samples.
 
 Words are dealt out over shards by their hash. Chunks of documents ask the shards for their
 words, so word counts move packed, and no table of words ever has to fit in one place.
@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -28,7 +29,8 @@ from vireo.session import scratch_path
 
 CHUNK_TOKENS = 1 << 22
 SHARD_PAIRS = 1 << 21  # about so many words with their contexts in a shard
-CONTEXTS = 8  # the most common words; one more context stands for none of them
+CONTEXTS = 8  # the most common words, which serve new tables; one more stands for none of them
+SPREAD = 1000  # the followers of so many frequent words are dealt out over all shards
 DISCOUNT, STRENGTH = 0.7, 10.0
 BURN_IN, SAMPLES = 2, 3
 
@@ -87,6 +89,23 @@ class Chunk:
         self.pair_word, self.pair_context = self.words[pairs // (len(common) + 1)], (pairs % (len(common) + 1)).astype(np.uint8)
         self.pair_count = np.bincount(self.pair_of, self.training, len(pairs)).astype(np.uint32)
 
+    def followers(self, frequent: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+        """Distinct pairs of a word and the one before it: both words, the pair of each token, and the pairs of each shard.
+
+        The end of the text before stands before a first word.
+        """
+        pairs, pair_of = np.unique(np.roll(self.codes, 1).astype(np.int64) * len(self.words) + self.codes, return_inverse=True)
+        before, word = self.words[pairs // len(self.words)], self.words[pairs % len(self.words)]
+        key = before + np.where(np.isin(before, frequent), word, np.uint64(0))
+        return before, word, pair_of, deal(key, shards)
+
+
+def deal(keys: np.ndarray, shards: int) -> list[np.ndarray]:
+    """Places of the keys of each shard."""
+    shard = (keys >> np.uint64(20)) % np.uint64(shards)
+    order = np.argsort(shard, kind="stable")
+    return np.split(order, np.searchsorted(shard[order], np.arange(1, shards, dtype=np.uint64)))
+
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
@@ -139,6 +158,22 @@ def sample_seats(word: np.ndarray, context: np.ndarray, count: np.ndarray, n_con
     return sums[0], sums[1], sums[2]
 
 
+def seat_followers(before: np.ndarray, count: np.ndarray, served: np.ndarray, spread: np.ndarray, seed: int) -> np.ndarray:
+    """Mean tables of each pair in the restaurants of the words before.
+
+    ``served`` is the probability of the pair's word at a new table, and ``spread`` the number of
+    shards that hold a restaurant; the others are taken to have as many of its tables as this one.
+    """
+    rng = np.random.default_rng(seed)
+    tables, mean = np.minimum(count, 1), np.zeros(len(count))
+    for sweep in range(BURN_IN + SAMPLES):
+        held = np.bincount(before, tables, len(spread)) * spread
+        tables = seat(count, (STRENGTH + DISCOUNT * held[before]) * served, rng)
+        if sweep >= BURN_IN:
+            mean += tables / SAMPLES
+    return mean
+
+
 def score_texts(docs: DataFrame, train: str = "train", key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every text with a model of the rows whose ``train`` is true.
 
@@ -159,18 +194,17 @@ def score_texts(docs: DataFrame, train: str = "train", key: str = "doc_id", text
             yield pa.RecordBatch.from_arrays([pa.array(chunk.words[top].view(np.int64)), pa.array(counts[top])], ["word", "n"])
 
     end = int(np.uint64(xxhash.xxh64_intdigest(b"")).view(np.int64))
-    top = chunks.mapInArrow(often, "word long, n long").where(F.col("word") != end).groupBy("word").agg(F.sum("n").alias("n"))
-    common = np.array([r.word for r in top.orderBy(F.desc("n"), "word").limit(CONTEXTS).collect()], np.int64).view(np.uint64)
+    top = chunks.mapInArrow(often, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    top = [r.word for r in top.orderBy(F.desc("n"), "word").limit(SPREAD).collect()]
+    common = np.array([w for w in top if w != end][:CONTEXTS], np.int64).view(np.uint64)
+    frequent = np.sort(np.array(top, np.int64).view(np.uint64))
     shards = max(1, math.ceil(docs.sparkSession.read.parquet(f"{path}/chunks").select(F.sum(F.length("words") / 8)).first()[0] or 0) * 2 // SHARD_PAIRS + 1)
     contexts = len(common) + 1
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             chunk = Chunk(row, common)
-            shard = (chunk.pair_word >> np.uint64(20)) % np.uint64(shards)
-            order = np.argsort(shard, kind="stable")
-            parts = np.split(order, np.searchsorted(shard[order], np.arange(1, shards, dtype=np.uint64)))
-            for s, own in enumerate(parts):
+            for s, own in enumerate(deal(chunk.pair_word, shards)):
                 if len(own):
                     packed = [pa.array([x[own].tobytes()], pa.binary()) for x in (chunk.pair_word, chunk.pair_context, chunk.pair_count)]
                     yield pa.RecordBatch.from_arrays([pa.array([s], pa.int32()), pa.array([row["chunk"]]), *packed], ["shard", "chunk", "words", "contexts", "counts"])
@@ -226,21 +260,102 @@ def score_texts(docs: DataFrame, train: str = "train", key: str = "doc_id", text
                 own = np.frombuffer(place, np.uint32)
                 yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([row["shard"]], pa.int32()), *(pa.array([x[own].tobytes()], pa.binary()) for x in (score, seen))], ["chunk", "shard", "scores", "seen"])
 
+    reply = "chunk long, shard int, scores binary, seen binary"
+    fitted.mapInArrow(answer, reply).write.option("compression", "zstd").parquet(f"{path}/answers")
+    answers = spark.read.schema(reply).parquet(f"{path}/answers")
+    pair_shards = int(chunks.select(F.sum(F.length("codes") / 4)).first()[0] or 0) // SHARD_PAIRS + 1
+
+    def served(chunk: Chunk, table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """For each pair of a word and a common context: its log10 probability and the count of its word."""
+        table, order = table.sort_by("shard"), np.concatenate(deal(chunk.pair_word, shards))
+        score, seen = np.empty(len(order), np.float32), np.empty(len(order), np.uint32)
+        score[order] = np.frombuffer(b"".join(table["scores"].to_pylist()), np.float32)
+        seen[order] = np.frombuffer(b"".join(table["seen"].to_pylist()), np.uint32)
+        return score, seen
+
+    def ask_followers(left: pa.Table, right: pa.Table) -> pa.Table:
+        row = left.to_pylist()[0]
+        chunk = Chunk(row, common)
+        score = served(chunk, right)[0][chunk.pair_of]
+        before, word, pair_of, parts = chunk.followers(frequent, pair_shards)
+        count = np.bincount(pair_of, chunk.training, len(word)).astype(np.uint32)
+        score = (np.bincount(pair_of, score, len(word)) / np.bincount(pair_of, minlength=len(word))).astype(np.float16)
+        parts = [(s, own) for s, own in enumerate(parts) if len(own)]
+        return pa.Table.from_arrays([pa.array([s for s, _ in parts], pa.int32()), pa.array([row["chunk"]] * len(parts), pa.int64()),
+                                     *(pa.array([x[own].tobytes() for _, own in parts], pa.binary()) for x in (before, word, count, score))],
+                                    ["shard", "chunk", "before", "words", "counts", "scores"])
+
+    seats = "shard int, chunks array<long>, places array<binary>, pair_before binary, held binary, customers binary, tables binary, frequent binary"
+
+    def fit_followers(table: pa.Table) -> pa.Table:
+        table = table.sort_by("chunk")
+        asked = [np.frombuffer(b"".join(table[c].to_pylist()), k) for c, k in (("before", np.uint64), ("words", np.uint64), ("counts", np.uint32), ("scores", np.float16))]
+        names, before = np.unique(asked[0], return_inverse=True)
+        words, word = np.unique(asked[1], return_inverse=True)
+        pairs, place = np.unique(before * len(words) + word, return_inverse=True)
+        before, count = pairs // len(words), np.bincount(place, asked[2], len(pairs)).astype(np.int64)
+        score = np.bincount(place, asked[3], len(pairs)) / np.bincount(place, minlength=len(pairs))
+        among = np.where(np.isin(names, frequent), np.searchsorted(frequent, names), -1)
+        shard = table["shard"][0].as_py()
+        tables = seat_followers(before, count, 10 ** score, np.where(among >= 0, pair_shards, 1), shard)
+        ends = np.cumsum([len(c) // 4 for c in table["counts"].to_pylist()])[:-1]
+        places = [p.astype(np.uint32).tobytes() for p in np.split(place, ends)]
+        values = [before.astype(np.uint32), np.maximum(count - DISCOUNT * tables, 0).astype(np.float32), np.bincount(before, count, len(names)), np.bincount(before, tables, len(names)), among.astype(np.int32)]
+        return pa.Table.from_arrays([pa.array([shard], pa.int32()), pa.array([table["chunk"].to_pylist()]), pa.array([places], pa.list_(pa.binary())),
+                                     *(pa.array([v.tobytes()], pa.binary()) for v in values)], [c.split()[0] for c in seats.split(", ")])
+
+    chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")) \
+        .applyInArrow(ask_followers, "shard int, chunk long, before binary, words binary, counts binary, scores binary") \
+        .groupBy("shard").applyInArrow(fit_followers, seats).write.option("compression", "zstd").parquet(f"{path}/followers")
+    seated = spark.read.schema(seats).parquet(f"{path}/followers")
+
+    def restaurants(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return np.frombuffer(row["customers"]).copy(), np.frombuffer(row["tables"]).copy(), np.frombuffer(row["frequent"], np.int32)
+
+    def spread_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            held, tables, among = restaurants(row)
+            own = among >= 0
+            yield pa.RecordBatch.from_arrays([pa.array(among[own]), pa.array(held[own]), pa.array(tables[own])], ["frequent", "customers", "tables"])
+
+    whole = np.zeros((2, len(frequent)))
+    for r in seated.select("customers", "tables", "frequent").mapInArrow(spread_totals, "frequent int, customers double, tables double") \
+            .groupBy("frequent").agg(F.sum("customers").alias("customers"), F.sum("tables").alias("tables")).collect():
+        whole[:, r.frequent] = r.customers, r.tables
+
+    def answer_followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each pair that a chunk asked for: the probability of an occupied table with its word, and that of a new table."""
+        for row in _rows(batches):
+            guests, tables, among = restaurants(row)
+            own = among >= 0
+            guests[own], tables[own] = whole[:, among[own]]
+            before = np.frombuffer(row["pair_before"], np.uint32)
+            occupied = (np.frombuffer(row["held"], np.float32) / (STRENGTH + guests[before])).astype(np.float32)
+            new = ((STRENGTH + DISCOUNT * tables) / (STRENGTH + guests)).astype(np.float32)[before]
+            for chunk, place in zip(row["chunks"], row["places"]):
+                own = np.frombuffer(place, np.uint32)
+                yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([row["shard"]], pa.int32()), *(pa.array([x[own].tobytes()], pa.binary()) for x in (occupied, new))], ["chunk", "shard", "occupied", "new"])
+
     def finish(left: pa.Table, right: pa.Table) -> pa.Table:
-        row, right = left.to_pylist()[0], right.sort_by("shard")
+        row = left.to_pylist()[0]
         chunk = Chunk(row, common)
-        order = np.argsort((chunk.pair_word >> np.uint64(20)) % np.uint64(shards), kind="stable")
-        pair_score, pair_seen = np.empty(len(order)), np.empty(len(order))
-        pair_score[order] = np.frombuffer(b"".join(right["scores"].to_pylist()), np.float32)
-        pair_seen[order] = np.frombuffer(b"".join(right["seen"].to_pylist()), np.uint32)
+        pair_score, pair_seen = served(chunk, right.filter(pc.is_valid(right["scores"])))
         pair_base = np.log10((pair_seen + 0.1) / (tokens + 0.1 * (known_words + 1)))
         starts = np.cumsum(chunk.lengths) - chunk.lengths
-        total = lambda x: np.add.reduceat(x[chunk.pair_of], starts)
+        total = lambda x: np.add.reduceat(x, starts)
+        known, base = total((pair_seen > 0).astype(np.int64)[chunk.pair_of]), total(pair_base[chunk.pair_of])
+        probability = (10 ** pair_score.astype(np.float64))[chunk.pair_of]
+        _, _, pair_of, parts = chunk.followers(frequent, pair_shards)
+        order, right = np.concatenate(parts), right.filter(pc.is_valid(right["new"])).sort_by("shard")
+        for column, join in (("new", np.multiply), ("occupied", np.add)):
+            value = np.empty(len(order), np.float32)
+            value[order] = np.frombuffer(b"".join(right[column].to_pylist()), np.float32)
+            join(probability, value[pair_of], out=probability)
         return pa.Table.from_arrays([pa.array(chunk.doc_ids), pa.array(np.frombuffer(row["train"], np.uint8).astype(bool)), pa.array(chunk.lengths),
-                                     pa.array(total((pair_seen > 0).astype(np.int64))), pa.array(total(pair_base)), pa.array(total(pair_score))],
+                                     pa.array(known), pa.array(base), pa.array(total(np.log10(probability)))],
                                     ["key", "train", "n_tokens", "n_known", "base_score", "score"])
 
-    answers = fitted.mapInArrow(answer, "chunk long, shard int, scores binary, seen binary")
+    answers = answers.unionByName(seated.mapInArrow(answer_followers, "chunk long, shard int, occupied binary, new binary"), allowMissingColumns=True)
     scored = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         finish, "key long, train boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select(F.col("key").alias(key), "train", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
