@@ -2,22 +2,22 @@
 
 Spark's exact ``percentile`` keeps every value of a group in one aggregation buffer,
 which fails when a group holds a large share of a table. Here a first pass brackets
-each wanted rank with ``percentile_approx`` (whose rank error is bounded by
-``n / accuracy``); a second pass counts the values below the bracket and sorts only
-the values inside it, so each group ships ``O(n / accuracy)`` values. Small groups
-are bracketed by their min and max, i.e. sorted whole. The answer is exact: linear
-interpolation between order statistics at position ``p * (n - 1)``, 0-based.
+each wanted rank with ``percentile_approx``; a second pass counts the rows between the
+bracket ends, which tells where each wanted rank lies. Only the values of those parts
+are then counted, so that equal ones become one row, and put in order with running
+counts. The answer is exact however good the brackets are: linear interpolation between
+order statistics at position ``p * (n - 1)``, 0-based.
 """
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SMALL_GROUP = 20_000
-
 
 def _name(p: float) -> str:
     return "q_" + f"{p:.6f}".rstrip("0").replace(".", "_")
@@ -49,51 +49,30 @@ def _bracketed(base, group_cols, probs, names, accuracy, small_groups):
     lo_p = [max(0.0, p - delta) for p in probs]
     hi_p = [min(1.0, p + delta) for p in probs]
     v = F.col("__v")
-    stats = base.groupBy(*group_cols).agg(
-        F.count(v).alias("rows"),
-        F.min(v).alias("__min"),
-        F.max(v).alias("__max"),
-        F.percentile_approx(v, lo_p + hi_p, accuracy).alias("__apx"),
-    )
-    small = F.col("rows") <= F.lit(SMALL_GROUP)
-    k = len(probs)
-    bounds = [
-        (
-            F.when(small, F.col("__min")).otherwise(F.get(F.col("__apx"), i)).alias(f"__lo{i}"),
-            F.when(small, F.col("__max")).otherwise(F.get(F.col("__apx"), k + i)).alias(f"__hi{i}"),
-        )
-        for i in range(k)
-    ]
-    stats = stats.select(*group_cols, "rows", *[b for pair in bounds for b in pair])
+    stats = base.groupBy(*group_cols).agg(F.percentile_approx(v, lo_p + hi_p, accuracy).alias("__ends"))
     side = F.broadcast(stats) if small_groups else stats
-    joined = base.join(side, on=group_cols, how="inner")
-    aggs: list[Column] = [F.first("rows").alias("rows")]
-    for i in range(k):
-        lo, hi = F.col(f"__lo{i}"), F.col(f"__hi{i}")
-        aggs.append(F.count_if(v < lo).alias(f"__below{i}"))
-        aggs.append(F.array_sort(F.collect_list(F.when((v >= lo) & (v <= hi), v))).alias(f"__br{i}"))
-    brackets = joined.groupBy(*group_cols).agg(*aggs)
-    outs = []
-    checks = []
-    for i, p in enumerate(probs):
-        n = F.col("rows")
-        pos = F.lit(p) * (n - 1)
-        r0 = F.floor(pos)
-        r1 = F.least(r0 + 1, n - 1)
-        below = F.col(f"__below{i}")
-        br = F.col(f"__br{i}")
-        v0 = F.get(br, (r0 - below).cast("int"))
-        v1 = F.get(br, (r1 - below).cast("int"))
-        outs.append((v0 + (pos - r0) * (v1 - v0)).alias(names[i]))
-        checks.append(v0.isNull() | v1.isNull())
-    miss = F.greatest(*checks) if len(checks) > 1 else checks[0]
-    result = brackets.select(*group_cols, "rows", *outs, miss.alias("__miss"))
-    # A bracket misses only if the sketch broke its rank-error bound; those groups
-    # fall back to the exact aggregate, so the answer never depends on the sketch.
-    kept = result.where(~F.col("__miss")).drop("__miss")
-    missed = base.join(result.where("__miss").select(*group_cols), on=group_cols, how="left_semi")
-    exact = missed.groupBy(*group_cols).agg(
-        F.count(v).alias("rows"),
-        *[F.percentile(v, F.lit(p)).alias(names[i]) for i, p in enumerate(probs)],
-    )
-    return kept.unionByName(exact)
+    # A value equal to an end is a part of its own, so ties there do not widen a part.
+    ends = [F.get("__ends", F.lit(i)) for i in range(2 * len(probs))]
+    part = sum(((v > e).cast("int") + (v >= e).cast("int") for e in ends), F.lit(0))
+    placed = base.join(side, on=group_cols, how="inner").select(*group_cols, part.alias("__part"), "__v")
+
+    pos = [F.lit(p) * (F.col("rows") - 1) for p in probs]
+    ranks = [(F.floor(x), F.least(F.floor(x) + 1, F.col("rows") - 1)) for x in pos]
+
+    def holds(rank):
+        return (rank >= F.col("__end") - F.col("__n")) & (rank < F.col("__end"))
+
+    group = Window.partitionBy(*group_cols)
+    parts = placed.groupBy(*group_cols, "__part").agg(F.count(F.lit(1)).alias("__n")).select(
+        *group_cols, "__part", "__n", F.sum("__n").over(group).alias("rows"),
+        F.sum("__n").over(group.orderBy("__part")).alias("__end"))
+    wanted = parts.where(functools.reduce(operator.or_, [holds(r) for pair in ranks for r in pair])).select(
+        *group_cols, "__part", "rows", (F.col("__end") - F.col("__n")).alias("__start"))
+    counted = placed.join(F.broadcast(wanted) if small_groups else wanted, on=[*group_cols, "__part"]).groupBy(
+        *group_cols, "__part", "rows", "__start", "__v").agg(F.count(F.lit(1)).alias("__n"))
+    running = F.sum("__n").over(Window.partitionBy(*group_cols, "__part").orderBy("__v"))
+    found = counted.withColumn("__end", F.col("__start") + running).groupBy(*group_cols, "rows").agg(
+        *[F.max(F.when(holds(r), v)).alias(f"__v{i}_{j}") for i, pair in enumerate(ranks) for j, r in enumerate(pair)])
+    return found.select(*group_cols, "rows", *[
+        (F.col(f"__v{i}_0") + (x - F.floor(x)) * (F.col(f"__v{i}_1") - F.col(f"__v{i}_0"))).alias(names[i])
+        for i, x in enumerate(pos)])
