@@ -100,6 +100,18 @@ class Chunk:
         return before, word, pair_of, deal(key, shards)
 
 
+def pack(values: np.ndarray) -> bytes:
+    """The numbers compressed with their first bytes together, then their second bytes, and so on."""
+    raw = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+
+
+def unpack_all(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    """The numbers of each packed value of a column."""
+    raw = (pa.decompress(x[8:], int.from_bytes(x[:8], "little"), "zstd", asbytes=True) for x in column.to_pylist())
+    return [np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel() for x in raw]
+
+
 def deal(keys: np.ndarray, shards: int) -> list[np.ndarray]:
     """Places of the keys of each shard."""
     shard = (keys >> np.uint64(20)) % np.uint64(shards)
@@ -280,32 +292,35 @@ def score_texts(docs: DataFrame, train: str = "train", key: str = "doc_id", text
         before, word, pair_of, parts = chunk.followers(frequent, pair_shards)
         count = np.bincount(pair_of, chunk.training, len(word)).astype(np.uint32)
         score = (np.bincount(pair_of, score, len(word)) / np.bincount(pair_of, minlength=len(word))).astype(np.float16)
-        parts = [(s, own) for s, own in enumerate(parts) if len(own)]
-        return pa.Table.from_arrays([pa.array([s for s, _ in parts], pa.int32()), pa.array([row["chunk"]] * len(parts), pa.int64()),
-                                     *(pa.array([x[own].tobytes() for _, own in parts], pa.binary()) for x in (before, word, count, score))],
-                                    ["shard", "chunk", "before", "words", "counts", "scores"])
+        lines = []
+        for s, own in enumerate(parts):
+            if len(own):
+                names, places = np.unique(word[own], return_inverse=True)
+                lines.append((s, row["chunk"], *map(pack, (before[own], names, places.astype(np.uint32), count[own], score[own]))))
+        return pa.Table.from_arrays([pa.array(x, k) for x, k in zip(zip(*lines), (pa.int32(), pa.int64(), *[pa.binary()] * 5))],
+                                    ["shard", "chunk", "before", "names", "words", "counts", "scores"])
 
     seats = "shard int, chunks array<long>, places array<binary>, pair_before binary, held binary, customers binary, tables binary, frequent binary"
 
     def fit_followers(table: pa.Table) -> pa.Table:
         table = table.sort_by("chunk")
-        asked = [np.frombuffer(b"".join(table[c].to_pylist()), k) for c, k in (("before", np.uint64), ("words", np.uint64), ("counts", np.uint32), ("scores", np.float16))]
-        names, before = np.unique(asked[0], return_inverse=True)
-        words, word = np.unique(asked[1], return_inverse=True)
+        counts = unpack_all(table["counts"], np.uint32)
+        names, before = np.unique(np.concatenate(unpack_all(table["before"], np.uint64)), return_inverse=True)
+        words, word = np.unique(np.concatenate([n[w] for n, w in zip(unpack_all(table["names"], np.uint64), unpack_all(table["words"], np.uint32))]), return_inverse=True)
         pairs, place = np.unique(before * len(words) + word, return_inverse=True)
-        before, count = pairs // len(words), np.bincount(place, asked[2], len(pairs)).astype(np.int64)
-        score = np.bincount(place, asked[3], len(pairs)) / np.bincount(place, minlength=len(pairs))
+        before, count = pairs // len(words), np.bincount(place, np.concatenate(counts), len(pairs)).astype(np.int64)
+        score = np.bincount(place, np.concatenate(unpack_all(table["scores"], np.float16)), len(pairs)) / np.bincount(place, minlength=len(pairs))
         among = np.where(np.isin(names, frequent), np.searchsorted(frequent, names), -1)
         shard = table["shard"][0].as_py()
         tables = seat_followers(before, count, 10 ** score, np.where(among >= 0, pair_shards, 1), shard)
-        ends = np.cumsum([len(c) // 4 for c in table["counts"].to_pylist()])[:-1]
+        ends = np.cumsum([len(c) for c in counts])[:-1]
         places = [p.astype(np.uint32).tobytes() for p in np.split(place, ends)]
         values = [before.astype(np.uint32), np.maximum(count - DISCOUNT * tables, 0).astype(np.float32), np.bincount(before, count, len(names)), np.bincount(before, tables, len(names)), among.astype(np.int32)]
         return pa.Table.from_arrays([pa.array([shard], pa.int32()), pa.array([table["chunk"].to_pylist()]), pa.array([places], pa.list_(pa.binary())),
                                      *(pa.array([v.tobytes()], pa.binary()) for v in values)], [c.split()[0] for c in seats.split(", ")])
 
     chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")) \
-        .applyInArrow(ask_followers, "shard int, chunk long, before binary, words binary, counts binary, scores binary") \
+        .applyInArrow(ask_followers, "shard int, chunk long, before binary, names binary, words binary, counts binary, scores binary") \
         .groupBy("shard").applyInArrow(fit_followers, seats).write.option("compression", "zstd").parquet(f"{path}/followers")
     seated = spark.read.schema(seats).parquet(f"{path}/followers")
 
@@ -334,7 +349,7 @@ def score_texts(docs: DataFrame, train: str = "train", key: str = "doc_id", text
             new = ((STRENGTH + DISCOUNT * tables) / (STRENGTH + guests)).astype(np.float32)[before]
             for chunk, place in zip(row["chunks"], row["places"]):
                 own = np.frombuffer(place, np.uint32)
-                yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([row["shard"]], pa.int32()), *(pa.array([x[own].tobytes()], pa.binary()) for x in (occupied, new))], ["chunk", "shard", "occupied", "new"])
+                yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([row["shard"]], pa.int32()), *(pa.array([pack(x[own])], pa.binary()) for x in (occupied, new))], ["chunk", "shard", "occupied", "new"])
 
     def finish(left: pa.Table, right: pa.Table) -> pa.Table:
         row = left.to_pylist()[0]
@@ -349,7 +364,7 @@ def score_texts(docs: DataFrame, train: str = "train", key: str = "doc_id", text
         order, right = np.concatenate(parts), right.filter(pc.is_valid(right["new"])).sort_by("shard")
         for column, join in (("new", np.multiply), ("occupied", np.add)):
             value = np.empty(len(order), np.float32)
-            value[order] = np.frombuffer(b"".join(right[column].to_pylist()), np.float32)
+            value[order] = np.concatenate(unpack_all(right[column], np.float32))
             join(probability, value[pair_of], out=probability)
         return pa.Table.from_arrays([pa.array(chunk.doc_ids), pa.array(np.frombuffer(row["train"], np.uint8).astype(bool)), pa.array(chunk.lengths),
                                      pa.array(known), pa.array(base), pa.array(total(np.log10(probability)))],
