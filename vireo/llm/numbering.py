@@ -1,0 +1,27 @@
+"""Number rows in order without bringing a whole group into one task."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from vireo.session import cut_lineage
+
+
+def number_rows(rows: DataFrame, group: str, order: list[Column]) -> DataFrame:
+    """Add ``at``, the place of each row in its group from 0 on, and ``n``, the rows of its group.
+
+    Rows are sorted over range partitions, so a large group spreads over many of them. What is
+    summed up across partitions is one count for each group and partition. ``group`` must not be
+    null; rows that are equal in ``order`` follow each other in any order.
+    """
+    columns = rows.columns
+    by = [F.col(group), *order]
+    rows = cut_lineage(rows)  # to find the ranges, Spark reads the rows once more
+    placed = cut_lineage(rows.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("place", F.monotonically_increasing_id()))
+    placed = placed.withColumn("part", F.shiftright("place", 33))  # the partition is in the upper bits
+    runs = placed.groupBy(group, "part").agg(F.min("place").alias("first"), F.count("*").alias("rows"))
+    whole = Window.partitionBy(group)
+    starts = runs.select(group, "part", (F.sum("rows").over(whole.orderBy("part")) - F.col("rows") - F.col("first")).alias("shift"),
+                         F.sum("rows").over(whole).alias("n"))
+    return placed.join(starts, [group, "part"]).select(*columns, (F.col("place") + F.col("shift")).alias("at"), "n")

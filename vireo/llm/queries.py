@@ -6,11 +6,13 @@ Tokenizer files are looked up in the folder that the environment variable ``TOKE
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vireo.llm import bpe, language_model, mixing, personal_data, quality, simhash, token_counts, token_store, topk, toxicity
+from vireo.llm import (bpe, language_model, manifest, mixing, personal_data, quality, resampling, simhash, token_counts, token_store,
+                       topk, toxicity)
 from vireo.session import scratch_path
 from vireo.sources.tables import table_path
 
@@ -99,3 +101,20 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
     scored = toxicity.score_toxicity(docs, toxicity.learn(docs, labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def row_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Merkle proof of each document, tried out on a table in which a third of the texts were lower-cased."""
+    row = lambda text: manifest.row_hash(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, row(lowered))
+    proved = manifest.prove_rows(documents(spark, tables_dir), row(F.col("text")), altered=altered)
+    folded = manifest.fold(F.coalesce("altered", "leaf"), F.col("siblings"))
+    return proved.select("doc_id", "leaf", "subroot", "root", manifest.proof_hash(F.col("siblings")).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark texts."""
+    target = spark.read.parquet(table_path(tables_dir, "benchmark"))
+    return resampling.resample(documents(spark, tables_dir), target, percent=10, least_words=20, longest=1, buckets=10_000, seed=2024)
