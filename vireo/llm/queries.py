@@ -11,8 +11,8 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vireo.llm import (bpe, language_model, manifest, mixing, personal_data, quality, resampling, simhash, token_counts, token_store,
-                       topk, toxicity)
+from vireo.llm import (bpe, language_model, licenses, manifest, mixing, personal_data, quality, resampling, simhash, token_counts,
+                       token_store, topk, toxicity)
 from vireo.session import scratch_path
 from vireo.sources.tables import table_path
 
@@ -118,3 +118,14 @@ def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A tenth of the documents, drawn to resemble the benchmark texts."""
     target = spark.read.parquet(table_path(tables_dir, "benchmark"))
     return resampling.resample(documents(spark, tables_dir), target, percent=10, least_words=20, longest=1, buckets=10_000, seed=2024)
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License names and notices in each document; the first four names also by where they stand."""
+    found = licenses.find_licenses(documents(spark, tables_dir))
+    named = F.filter("licenses", lambda x: x["template"].isin([t.text for t in licenses.NAMES]))
+    starts = F.transform(named, lambda x: x["start"])
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda x: x["label"]))), ",")
+    share = F.coalesce(F.array_max(F.transform("licenses", lambda x: x["share"])), F.lit(0.0))
+    return found.select("doc_id", "n_words", F.size(named).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+                        F.array_max(starts).alias("last_word"), labels(named).alias("base_labels"), labels(F.col("licenses")).alias("labels"), share.alias("score"))
