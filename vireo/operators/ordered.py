@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vireo.session import cut_lineage
+
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
@@ -26,52 +28,44 @@ def bucketed_scan(
     bucket: str,
     sums: dict[str, Column] | None = None,
     fills: dict[str, Column] | None = None,
+    peaks: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Add inclusive running sums and last-non-null values per key in ``order_cols`` order.
+    """Add inclusive running sums, last-non-null values and largest values per key in ``order_cols`` order.
 
     ``bucket`` must be a column of ``df`` that never decreases along ``order_cols``
     within a key. ``sums`` maps output names to numeric expressions; ``fills`` maps
-    output names to expressions whose last non-NULL value up to each row is wanted.
-    Ties in ``order_cols`` are scanned in an arbitrary but single order, so callers
-    pass a unique tie-break column last.
+    output names to expressions whose last non-NULL value up to each row is wanted, and
+    ``peaks`` to those whose largest value is. Ties in ``order_cols`` are scanned in an
+    arbitrary but single order, so callers pass a unique tie-break column last.
     """
-    sums = sums or {}
-    fills = fills or {}
+    sums, fills, peaks = sums or {}, fills or {}, peaks or {}
+    values = {**sums, **fills, **peaks}
     keys = list(keys)
     part = keys + [bucket]
     order = _cols(order_cols)
-    staged = df
-    for name, expr in {**sums, **fills}.items():
-        staged = staged.withColumn(f"__v_{name}", expr)
-
+    if not values:
+        return df
+    last = lambda c: F.last(c, ignorenulls=True)
+    steps = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(fills, last), **dict.fromkeys(peaks, F.max)}
+    staged = df.withColumns({f"__v_{n}": e for n, e in values.items()})
     local_w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    for name in sums:
-        staged = staged.withColumn(f"__l_{name}", F.sum(f"__v_{name}").over(local_w))
-    for name in fills:
-        staged = staged.withColumn(f"__l_{name}", F.last(f"__v_{name}", ignorenulls=True).over(local_w))
+    staged = staged.withColumns({f"__l_{n}": steps[n](f"__v_{n}").over(local_w) for n in values})
 
     order_struct = F.struct(*order)
-    aggs = [F.sum(f"__v_{n}").alias(f"__t_{n}") for n in sums]
-    aggs += [
-        F.max_by(f"__v_{n}", F.when(F.col(f"__v_{n}").isNotNull(), order_struct)).alias(f"__t_{n}")
-        for n in fills
-    ]
-    if not aggs:
-        return df
+    whole = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(peaks, F.max),
+             **dict.fromkeys(fills, lambda c: F.max_by(c, F.when(F.col(c).isNotNull(), order_struct)))}
     summary = df.select(*keys, bucket, *[F.col(c) for c in order_cols], *[
-        e.alias(f"__v_{n}") for n, e in {**sums, **fills}.items()
-    ]).groupBy(*part).agg(*aggs)
+        e.alias(f"__v_{n}") for n, e in values.items()
+    ]).groupBy(*part).agg(*[whole[n](f"__v_{n}").alias(f"__t_{n}") for n in values])
     prior = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = summary.select(
-        *part,
-        *[F.coalesce(F.sum(f"__t_{n}").over(prior), F.lit(0)).alias(f"__o_{n}") for n in sums],
-        *[F.last(f"__t_{n}", ignorenulls=True).over(prior).alias(f"__o_{n}") for n in fills],
-    )
+    offsets = summary.select(*part, *[steps[n](f"__t_{n}").over(prior).alias(f"__o_{n}") for n in values])
     out = staged.join(offsets, on=part, how="left")
     for name in sums:
-        out = out.withColumn(name, F.col(f"__o_{name}") + F.col(f"__l_{name}"))
+        out = out.withColumn(name, F.coalesce(F.col(f"__o_{name}"), F.lit(0)) + F.col(f"__l_{name}"))
     for name in fills:
         out = out.withColumn(name, F.coalesce(F.col(f"__l_{name}"), F.col(f"__o_{name}")))
+    for name in peaks:
+        out = out.withColumn(name, F.greatest(F.col(f"__l_{name}"), F.col(f"__o_{name}")))
     drop = [c for c in out.columns if c[:4] in ("__v_", "__l_", "__t_", "__o_")]
     return out.drop(*drop)
 
@@ -90,3 +84,22 @@ def positions_within(
 def hash_rank_bucket(h: Column, bits: int = 12) -> Column:
     """A monotone bucket of a 64-bit hash: its top ``bits`` bits, as a signed range."""
     return F.floor(h.cast("double") / F.lit(float(2 ** (64 - bits))))
+
+
+def number_rows(rows: DataFrame, group: str, order: Sequence[Column]) -> DataFrame:
+    """Add ``at``, the place of each row in its group from 0 on, and ``n``, the rows of its group.
+
+    Needs no bucket column: rows are sorted over range partitions, so a large group spreads over
+    many of them. What is summed up across partitions is one count for each group and partition.
+    ``group`` must not be null; rows that are equal in ``order`` follow each other in any order.
+    """
+    columns = rows.columns
+    by = [F.col(group), *order]
+    rows = cut_lineage(rows)  # to find the ranges, Spark reads the rows once more
+    placed = cut_lineage(rows.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("__place", F.monotonically_increasing_id()))
+    placed = placed.withColumn("__part", F.shiftright("__place", 33))  # the partition is in the upper bits
+    runs = placed.groupBy(group, "__part").agg(F.min("__place").alias("first"), F.count("*").alias("rows"))
+    whole = Window.partitionBy(group)
+    starts = runs.select(group, "__part", (F.sum("rows").over(whole.orderBy("__part")) - F.col("rows") - F.col("first")).alias("__shift"),
+                         F.sum("rows").over(whole).alias("n"))
+    return placed.join(starts, [group, "__part"]).select(*columns, (F.col("__place") + F.col("__shift")).alias("at"), "n")

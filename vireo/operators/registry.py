@@ -7,10 +7,11 @@ whole-registry orderings shuffle, by range.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vireo.operators.ordered import positions_within
+from vireo.operators.linking import connected_groups, links_by_value
+from vireo.operators.ordered import number_rows
 
 # Field rules, as full-string patterns (\z: no trailing newline allowed).
 DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
@@ -72,17 +73,42 @@ def readings_above(valid: DataFrame, limit: int = 140) -> DataFrame:
         F.desc("systolic"), "name", "record_id", "seq")
 
 
-def name_prefix_bucket(name: Column, prefix_bytes: int = 12) -> Column:
-    """A bucket that never decreases in byte order of the name: its first bytes as hex."""
-    return F.substring(F.hex(F.encode(name, "UTF-8")), 1, 2 * prefix_bytes)
+def registry_by_name(valid: DataFrame) -> DataFrame:
+    """Records in binary order of name, ties by record id, with positions from 1."""
+    staged = valid.select("record_id", "name", "born", F.lit(0).alias("all"))
+    ranked = number_rows(staged, "all", [F.col("name"), F.col("record_id")])
+    return ranked.select("record_id", "name", "born", (F.col("at") + 1).alias("position")).orderBy("position")
 
 
-def registry_by_name(valid: DataFrame) -> DataFrame:
-    """Records in binary order of name, ties by record id, with positions 1..n counted
-    per name-prefix bucket and offset by the buckets before it."""
-    staged = valid.select("record_id", "name", "born").withColumn("__b", name_prefix_bucket(F.col("name")))
-    ranked = positions_within(staged, [], ["name", "record_id"], "__b", out="position")
-    return ranked.select("record_id", "name", "born", F.col("position").cast("long")).orderBy("position")
+def same_person(records: DataFrame) -> DataFrame:
+    """``record_id`` and ``person_id``, the lowest record id among all records of the same person.
+
+    Records match on twelve letters and digits of the identity card, or on a real birth date and a
+    name, whatever the case and spacing. Chains of matches count.
+    """
+    r = records.dropDuplicates(["record_id"])
+    card = F.upper(F.regexp_replace("id_card", "[^A-Za-z0-9]", ""))
+    born = parse_day(F.col("born"))
+    name = F.lower(F.trim(F.regexp_replace("name", " +", " ")))
+    known = F.year(born).between(*YEAR_RANGE) & (name != "")
+    values = F.array(F.when(F.length(card) == 12, card), F.when(known, F.concat_ws("|", born.cast("string"), name)))
+    claims = r.select(F.col("record_id").alias("id"), F.explode(values).alias("value"))
+    groups = connected_groups(links_by_value(claims)).select(F.col("id").alias("record_id"), F.col("root").alias("person_id"))
+    return r.select("record_id").join(groups, "record_id", "left").select("record_id", F.coalesce("person_id", "record_id").alias("person_id"))
+
+
+def merged_patients(records: DataFrame, persons: DataFrame) -> DataFrame:
+    """One row per person: each field from the lowest record that has one, and the number of records."""
+    fields = ["name", "born", "id_card", "phone", "email"]
+    filled = lambda c: F.min_by(c, F.when(F.trim(c) != "", F.col("record_id"))).alias(c)
+    return records.dropDuplicates(["record_id"]).join(persons, "record_id").groupBy("person_id").agg(
+        *map(filled, fields), F.count("*").alias("records"))
+
+
+def merged_readings(records: DataFrame, persons: DataFrame) -> DataFrame:
+    """The distinct readings of each person; readings that differ only in ``seq`` are one."""
+    r = records.dropDuplicates(["record_id"]).select("record_id", F.inline("readings")).join(persons, "record_id")
+    return r.select("person_id", "taken_on", "systolic", "diastolic", "weight", "height").distinct()
 
 
 def text_blocks(valid: DataFrame) -> DataFrame:
@@ -118,13 +144,20 @@ def write_blocks(blocks: DataFrame, path: str, per_file: int = 100_000) -> None:
 def read_fields(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     """One row per six-line record of the text files, its lines as string columns.
 
-    Each file is read whole, so that records stay together. A record cut off at the end of its file
-    has NULL for the lines that it lacks."""
-    lines = F.split("value", "\n")
-    starts = F.sequence(F.lit(0), F.greatest(F.size(lines) - 2, F.lit(0)), F.lit(6))
-    records = spark.read.text(path, wholetext=True).where("value <> ''").select(
-        F.explode(F.transform(starts, lambda i: F.slice(lines, i + 1, 6))).alias("r"))
-    return records.select(*[F.get("r", i).alias(name) for i, name in enumerate(names)])
+    A large file is read by many tasks. Lines are counted in each part of a file, which tells how
+    many lines come before it, and a line's number says which record and field it is. A record cut
+    off at the end of its file has NULL for the lines that it lacks."""
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("id"))  # follows the lines of a part
+    counts = lines.groupBy("file", "part").agg(F.min("id").alias("first"), F.count("*").alias("lines"))
+    before = F.sum("lines").over(Window.partitionBy("file").orderBy("part")) - F.col("lines")
+    numbered = lines.join(counts.select("file", "part", (before - F.col("first")).alias("shift")), ["file", "part"]).select(
+        "file", "value", (F.col("id") + F.col("shift")).alias("line"))
+    size = F.lit(6)
+    field = lambda i: F.max(F.when(F.col("line") % size == i, F.col("value")))
+    return numbered.groupBy("file", F.floor(F.col("line") / size).alias("record")).agg(
+        *[field(i).alias(name) for i, name in enumerate(names)]).drop("file", "record")
 
 
 def loaded_patients(spark: SparkSession, path: str) -> DataFrame:

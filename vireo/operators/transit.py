@@ -1,9 +1,8 @@
 """Metro ticketing: request parsing, product and fare resolution, tap admission,
 wallet ledger, account rules, reports and table maintenance.
 
-Dimension tables (lines, fares, promotions, products) are small and fixed in size, so
-they are broadcast, often as one array of rows per key that a row filters in place
-(an as-of or interval lookup without a shuffle). Fact tables (requests, tickets, taps,
+Lines and products are small and fixed in size, so they are broadcast. Fares and promotions are
+looked up by day in an equi-join of day blocks. Fact tables (requests, tickets, taps,
 wallet moves) are joined by key and left to the optimizer; rules whose outcome depends
 on what was accepted before are folded in order per closed state key.
 """
@@ -19,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vireo.functions.text import json_has_key, json_is_object, json_text, py_strip
+from vireo.operators.intervals import best_interval
+from vireo.operators.linking import connected_groups, links_by_value
 from vireo.operators.ordered import bucketed_scan
 from vireo.session import cut_lineage
 
@@ -96,55 +97,22 @@ def resolve_product(df: DataFrame, raw_col: str, prods: DataFrame, out: str = "p
     )
 
 
-def _per_key_array(df: DataFrame, keys: list[str], fields: list[str], name: str) -> DataFrame:
-    return df.groupBy(*keys).agg(F.collect_list(F.struct(*fields)).alias(name))
+def fare_as_of(df: DataFrame, fares: DataFrame) -> DataFrame:
+    """Attach ``fare_id`` and ``price``: the fare of the product valid on the travel date with the
+    latest start, ties to the larger fare id. Inverted intervals never match."""
+    newest = [F.col("valid_from").alias("rank_1"), F.col("fare_id").alias("rank_2")]
+    return best_interval(df, "travel_date", fares, ["product_id"], "valid_from", "valid_to", newest, ["fare_id", "price"])
 
 
-def fare_as_of(df: DataFrame, fares: DataFrame, product_col: str = "product_id", day_col: str = "travel_date") -> DataFrame:
-    """Attach ``fare_id`` and ``price``: the fare of the product valid on the day with the
-    latest start, ties to the larger fare id. Inverted intervals never match.
-
-    The fare history of each product is joined as one array and filtered in place.
-    """
-    hist = _per_key_array(fares, ["product_id"], ["valid_from", "fare_id", "valid_to", "price"], "__fares")
-    hist = hist.withColumnRenamed("product_id", "__fp")
-    d = F.col(day_col)
-    ok = F.filter(
-        "__fares",
-        lambda f: (f["valid_from"] <= d) & (f["valid_to"].isNull() | (f["valid_to"] >= d)),
-    )
-    best = F.array_max(ok)
-    return (
-        df.join(hist, df[product_col] == F.col("__fp"), how="left")
-        .withColumn("__best", F.when(d.isNotNull(), best))
-        .withColumn("fare_id", F.col("__best.fare_id"))
-        .withColumn("price", F.col("__best.price"))
-        .drop("__fp", "__fares", "__best")
-    )
-
-
-def best_promotion(
-    df: DataFrame, promotions: DataFrame, line_col: str = "line_id", product_col: str = "product_id",
-    day_col: str = "travel_date",
-) -> DataFrame:
+def best_promotion(df: DataFrame, promotions: DataFrame) -> DataFrame:
     """Attach ``promotion_id`` and ``discount_pct``: the largest valid discount for the
-    same line and product on the day (both ends inclusive), lowest id on a tie; 0 and
+    same line and product on the travel date (both ends inclusive), lowest id on a tie; 0 and
     NULL when none. A NULL line or product in a promotion matches nothing."""
-    valid = promotions.where(
-        F.col("line_id").isNotNull() & F.col("product_id").isNotNull()
-        & F.col("discount_pct").between(0, 100)
-    ).withColumn("neg_id", -F.col("promotion_id"))
-    arr = _per_key_array(valid, ["line_id", "product_id"], ["discount_pct", "neg_id", "starts_on", "ends_on"], "__promos")
-    arr = arr.withColumnRenamed("line_id", "__pl").withColumnRenamed("product_id", "__pp")
-    d = F.col(day_col)
-    live = F.filter("__promos", lambda p: (p["starts_on"] <= d) & (p["ends_on"] >= d))
-    joined = df.join(
-        F.broadcast(arr), (df[line_col] == F.col("__pl")) & (df[product_col] == F.col("__pp")), how="left"
-    ).withColumn("__best", F.array_max(live))
-    return joined.withColumn("promotion_id", -F.col("__best.neg_id")).withColumn(
-        "discount_pct",
-        F.coalesce(F.col("__best.discount_pct"), F.lit(0).cast(T.DecimalType(5, 2))).cast(T.DecimalType(5, 2)),
-    ).drop("__pl", "__pp", "__promos", "__best")
+    valid = promotions.where(F.col("discount_pct").between(0, 100) & F.col("ends_on").isNotNull())
+    largest = [F.col("discount_pct").alias("rank_1"), (-F.col("promotion_id")).alias("rank_2")]
+    found = best_interval(df, "travel_date", valid, ["line_id", "product_id"], "starts_on", "ends_on", largest,
+                          ["promotion_id", "discount_pct"])
+    return found.fillna(0, ["discount_pct"]).withColumn("discount_pct", F.col("discount_pct").cast(T.DecimalType(5, 2)))
 
 
 def validity_window(day: Column, category: Column) -> tuple[Column, Column]:
@@ -609,35 +577,73 @@ def account_roles(accounts: DataFrame) -> DataFrame:
 UNIQUE_KEYS = (("email", "email_taken"), ("tax_no", "tax_no_taken"), ("phone", "phone_taken"))
 
 
+ROUNDS = 6
+
+
+def _fold_sign_ups(batches):
+    """Fold claims sorted by group and sign-up; the values taken are kept for one group at a time."""
+    group, taken, user, held = None, set(), None, []
+
+    def settle() -> bool:
+        free = not any(v in taken for v in held)
+        if free:
+            taken.update(held)
+        return free
+
+    for pdf in batches:
+        won = []
+        for root, who, rule, value in zip(pdf["root"], pdf["user_id"], pdf["rule"], pdf["value"]):
+            if who != user:
+                if user is not None and settle():
+                    won.append(user)
+                user, held = who, []
+            if root != group:
+                group, taken = root, set()
+            held.append((rule, value))
+        yield pd.DataFrame({"user_id": pd.array(won, dtype="Int64")})
+    if user is not None and settle():
+        yield pd.DataFrame({"user_id": [user]})
+
+
 def register_accounts(accounts: DataFrame) -> DataFrame:
     """Replay sign-ups in (created_at, user_id) order; refuse one whose email, tax number
     or phone equals that of an account accepted before it.
 
-    Accounts that share no value are accepted at once. Each round then decides every pending
-    account none of whose values is shared with an earlier pending one: it is refused if an
-    earlier accepted account holds one of its values (the first key in rule order names the
-    reason) and accepted otherwise. The first pending account is always decided.
+    Accounts that share no value are accepted at once. In each round, those that come first on all
+    of their values are accepted as well, and all others that share a value with them refused,
+    however many they are. What is still open after a few rounds are chains of accounts, each
+    waiting for the one before; they are told apart as connected groups and replayed one by one.
+    A refused account's reason is the first of its values that an earlier accepted account holds.
     """
     labels = [label for _, label in UNIQUE_KEYS]
     values = F.array(*[F.struct(F.lit(i).alias("rule"), F.col(key).alias("value")) for i, (key, _) in enumerate(UNIQUE_KEYS)])
     claims = accounts.select("user_id", F.struct("created_at", "user_id").alias("ord"), F.inline(values)).where(
         "value IS NOT NULL")
     shared = claims.groupBy("rule", "value").count().where("count > 1").select("rule", "value")
-    contested = claims.join(shared, ["rule", "value"], "left_semi").withColumn("reason", F.lit(None).cast("string"))
-    state = cut_lineage(contested)
-    while not state.where("reason IS NULL").isEmpty():
-        firsts = state.groupBy("rule", "value").agg(
-            F.min(F.when(F.col("reason").isNull(), F.col("ord"))).alias("pending"),
-            F.min(F.when(F.col("reason") == "accepted", F.col("ord"))).alias("holder"))
-        decided = state.where("reason IS NULL").join(firsts, ["rule", "value"]).groupBy("user_id").agg(
-            F.max(F.col("pending") < F.col("ord")).alias("blocked"),
-            F.min(F.when(F.col("holder") < F.col("ord"), F.col("rule"))).alias("taken"),
-        ).where("NOT blocked").select("user_id", F.coalesce(
-            F.get(F.array(*map(F.lit, labels)), "taken"), F.lit("accepted")).alias("now"))
-        state = cut_lineage(state.join(decided, "user_id", "left").select(
-            "user_id", "ord", "rule", "value", F.coalesce("reason", "now").alias("reason")))
-    outcome = state.select("user_id", "reason").distinct()
-    return accounts.select("user_id").join(outcome, "user_id", "left").fillna("accepted", ["reason"])
+    contested = cut_lineage(claims.join(shared, ["rule", "value"], "left_semi"))
+
+    pending, holders = contested, []
+    for _ in range(ROUNDS):
+        firsts = pending.groupBy("rule", "value").agg(F.min("ord").alias("first"))
+        won = pending.join(firsts, ["rule", "value"]).groupBy("user_id").agg(F.min(F.col("ord") == F.col("first")).alias("won")).where("won")
+        holders.append(cut_lineage(pending.join(won, "user_id", "left_semi")))
+        decided = pending.join(holders[-1].select("rule", "value"), ["rule", "value"], "left_semi").select("user_id")
+        pending = cut_lineage(pending.join(decided, "user_id", "left_anti"))
+        if pending.isEmpty():
+            break
+    else:
+        alike = pending.select(F.col("user_id").alias("id"), F.struct("rule", "value").alias("value"))
+        groups = connected_groups(links_by_value(alike)).withColumnRenamed("id", "user_id")
+        chains = pending.join(groups, "user_id", "left").withColumn("root", F.coalesce("root", "user_id"))
+        won = chains.repartition("root").sortWithinPartitions("root", "ord").select("root", "user_id", "rule", "value").mapInPandas(
+            _fold_sign_ups, "user_id long")
+        holders.append(cut_lineage(pending.join(won, "user_id", "left_semi")))
+
+    held = reduce(DataFrame.unionByName, holders).select("rule", "value", F.col("ord").alias("holder"))  # one of each value
+    judged = contested.join(held, ["rule", "value"], "left").groupBy("user_id").agg(
+        F.min(F.when(F.col("holder") < F.col("ord"), F.col("rule"))).alias("taken"))
+    reason = F.coalesce(F.get(F.array(*map(F.lit, labels)), "taken"), F.lit("accepted"))
+    return accounts.select("user_id").join(judged, "user_id", "left").select("user_id", reason.alias("reason"))
 
 
 def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vireo.operators import registry as R
 from vireo.operators import visits as V
-from vireo.session import scratch_path
+from vireo.session import cut_lineage, scratch_path
 from vireo.sources.tables import read_table, write_split
 
 
@@ -64,6 +64,22 @@ def registry_text_import(spark: SparkSession, patient_files: str, reading_files:
     return patients.join(counts, "record_id", "left").fillna(0, ["readings_loaded", "readings_set_aside"])
 
 
+def patient_merge_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Find records that describe the same person and merge them.
+
+    Writes ``patients`` (one row per person) and ``readings`` (each person's distinct readings). Gives
+    each record's person, and how many records and readings that person has."""
+    out = out_dir or scratch_path(spark, "patient-merge")
+    records = _records(spark, tables_dir)
+    persons = cut_lineage(R.same_person(records))
+    R.merged_patients(records, persons).write.parquet(f"{out}/patients")
+    R.merged_readings(records, persons).write.parquet(f"{out}/readings")
+    counts = spark.read.parquet(f"{out}/readings").groupBy("person_id").agg(F.count("*").alias("readings"))
+    people = spark.read.parquet(f"{out}/patients").select("person_id", "records")
+    return persons.join(people, "person_id").join(counts, "person_id", "left").select(
+        "record_id", "person_id", "records", F.coalesce("readings", F.lit(0)).cast("long").alias("readings"))
+
+
 def visit_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.durations(read_table(spark, tables_dir, "er_visits"))
 
@@ -214,3 +230,23 @@ SELECT site_id, coalesce(a, b) AS visit_id,
        min(moment) FILTER (WHERE text LIKE '%Alta paciente %') AS end_attend
 FROM l WHERE coalesce(a, b) IS NOT NULL GROUP BY ALL
 """
+
+PATIENT_MERGE_JOB_SQL = r"""
+WITH RECURSIVE p AS (SELECT DISTINCT ON (record_id) * FROM patient_records),
+k AS (
+  SELECT record_id, upper(regexp_replace(id_card, '[^A-Za-z0-9]', '', 'g')) AS card,
+    CASE WHEN regexp_full_match(born, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(born, '%d/%m/%Y')::DATE END AS day,
+    lower(trim(regexp_replace(name, ' +', ' ', 'g'), ' ')) AS who
+  FROM p),
+v AS (
+  SELECT record_id, 'c' || card AS value FROM k WHERE length(card) = 12
+  UNION ALL SELECT record_id, 'n' || day || who FROM k WHERE year(day) BETWEEN 1900 AND 2100 AND who <> ''),
+e AS (SELECT DISTINCT a.record_id AS a, b.record_id AS b FROM v a JOIN v b USING (value)),
+reach(a, b) AS (SELECT record_id, record_id FROM p UNION SELECT r.a, e.b FROM reach r JOIN e ON e.a = r.b),
+person AS (SELECT a AS record_id, min(b) AS person_id FROM reach GROUP BY 1),
+r AS (SELECT record_id, unnest(readings) AS x FROM p),
+n AS (SELECT person_id, count(*) AS readings FROM (SELECT DISTINCT person_id, x.taken_on, x.systolic, x.diastolic, x.weight, x.height
+      FROM r JOIN person USING (record_id)) GROUP BY 1)
+SELECT record_id, person_id, count(*) OVER (PARTITION BY person_id) AS records, coalesce(readings, 0) AS readings
+FROM person LEFT JOIN n USING (person_id)
+"""
