@@ -47,16 +47,22 @@ def _quantile(sorted_x: np.ndarray, p: float) -> np.ndarray:
     return sorted_x[:, lo] + (pos - lo) * (sorted_x[:, hi] - sorted_x[:, lo])
 
 
+def _centred(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Means and deviations; a constant row has its value as mean and deviates by exactly 0."""
+    low = x.min(axis=1)
+    mean = np.where(low == x.max(axis=1), low, x.mean(axis=1))
+    return mean, x - mean[:, None]
+
+
 def temporal(x: np.ndarray) -> np.ndarray:
     """(windows, 18) time-domain statistics, in ``TEMPORAL_STATS`` order."""
     n = x.shape[1]
     s = np.sort(x, axis=1)
-    mean = x.mean(axis=1)
-    dev = x - mean[:, None]
+    mean, dev = _centred(x)
     m2 = (dev * dev).mean(axis=1)
     m3 = (dev ** 3).mean(axis=1)
     m4 = (dev ** 4).mean(axis=1)
-    flat = (s[:, 0] == s[:, -1]) | (m2 == 0)
+    flat = m2 == 0
     with np.errstate(divide="ignore", invalid="ignore"):
         skew = np.where(flat, 0.0, m3 / np.power(m2, 1.5))
         kurt = np.where(flat, 0.0, m4 / (m2 * m2) - 3.0)
@@ -81,7 +87,7 @@ def spectral(x: np.ndarray, rate: float) -> np.ndarray:
     k = (n - 1) // 2
     if k < 1:
         return np.zeros((w, len(SPECTRAL_STATS)))
-    dev = x - x.mean(axis=1)[:, None]
+    dev = _centred(x)[1]
     amp = np.abs(np.fft.fft(dev, axis=1))[:, 1:k + 1]
     f = np.arange(1, k + 1) * rate / n
     total = amp.sum(axis=1)
@@ -131,12 +137,3 @@ def feature_vectors(raw: dict[str, np.ndarray], rate: float) -> np.ndarray:
     parts.append(np.column_stack([pearson(ch[a], ch[b]) for a, b in CORRELATION_PAIRS]))
     out = np.concatenate(parts, axis=1)
     return np.nan_to_num(out, nan=0.0, posinf=0.0, neginf=0.0)
-
-
-def resample(x: np.ndarray, rate: float, points: int = 150, seconds: float = 5.0) -> np.ndarray:
-    """Linear interpolation of samples taken at i / rate onto ``points`` times j * seconds
-    / points; times past the last sample take its value."""
-    n = x.shape[1]
-    t_in = np.arange(n) / rate
-    t_out = np.arange(points) * seconds / points
-    return np.stack([np.interp(t_out, t_in, row) for row in x]) if len(x) else np.zeros((0, points))

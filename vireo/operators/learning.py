@@ -8,19 +8,23 @@ windows of the k-NN join, which it sends to all tasks in blocks of bounded size.
 
 from __future__ import annotations
 
-import functools
 import itertools
+import logging
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import Accumulator, Broadcast
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from vireo.operators.ordered import hash_rank_bucket, positions_within
 from vireo.session import scratch_path
 
+log = logging.getLogger(__name__)
+
 METRICS = ("euclidean", "manhattan", "cosine", "chebyshev")
 WINDOW_ID = ("recording_id", "window_id")
 
@@ -184,23 +188,41 @@ KNN_SCHEMA = ("recording_id long, window_id long, group long, rank int, "
 BLOCK_REFERENCES = 20_000
 # Reference rows that a classifier keeps, at most; a seeded hash draws them from a larger table.
 MOST_REFERENCES = 20_000
+CELLS_PER_BLOCK = 2
 QUERY_ROWS = 256
 
 
-def _nearest_in(queries: DataFrame, refs: Sequence[Row], k: int, metric: str, vec: str) -> DataFrame:
-    """The k nearest of the collected reference rows for every query row and group."""
+def _nearest_in(queries: DataFrame, refs: Sequence[Row], k: int, metric: str, vec: str, cell: Cell | None = None) -> tuple[DataFrame, Broadcast]:
+    """The k nearest of the collected reference rows for every query row and group.
+
+    With a cell, a query is left out if it is so far from the cell's centre that no row in it can be
+    as near as the k-th neighbour that the query's ``reach`` promises for the group."""
     groups = {}
     for g, own in itertools.groupby(sorted(refs, key=lambda r: (r["g"], *(r[c] for c in WINDOW_ID))), key=lambda r: r["g"]):
         own = list(own)
         groups[g] = [np.array([r[c] for r in own]) for c in WINDOW_ID] + [np.array([r["v"] for r in own], dtype=np.float64)]
     shared = queries.sparkSession.sparkContext.broadcast(groups)
 
+    def near_enough(part: pd.DataFrame, q: np.ndarray, g: int) -> np.ndarray:
+        reach = np.array([dict(r or ()).get(g, np.inf) for r in part["reach"]])
+        least = _distances(q, cell.centre[None, :], metric)[:, 0] - cell.radius
+        near = least <= reach + 1e-9 * (1 + np.abs(reach))  # room for rounding
+        cell.pairs.add(len(near))
+        cell.skipped.add(int(np.count_nonzero(~near)))
+        return near
+
     def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), QUERY_ROWS):
-                part = batch.iloc[at:at + QUERY_ROWS]
-                q = np.stack([np.asarray(v, dtype=np.float64) for v in part[vec]])
+                whole = batch.iloc[at:at + QUERY_ROWS]
+                vectors_of = np.stack([np.asarray(v, dtype=np.float64) for v in whole[vec]])
                 for g, (recording, window, vectors) in shared.value.items():
+                    part, q = whole, vectors_of
+                    if cell:
+                        near = near_enough(whole, vectors_of, g)
+                        part, q = whole[near], vectors_of[near]
+                        if not len(q):
+                            continue
                     dist = _distances(q, vectors, metric)
                     kk = min(k, len(vectors))
                     reach = np.partition(dist, kk - 1, axis=1)[:, kk - 1:kk]
@@ -215,7 +237,59 @@ def _nearest_in(queries: DataFrame, refs: Sequence[Row], k: int, metric: str, ve
                         "nb_recording_id": recording[cols], "nb_window_id": window[cols], "distance": dist[lines, cols],
                     })
 
-    return queries.select(*WINDOW_ID, vec).mapInPandas(nearest, KNN_SCHEMA)
+    columns = [*WINDOW_ID, vec, *(["reach"] if cell else [])]
+    return queries.select(*columns).mapInPandas(nearest, KNN_SCHEMA), shared
+
+
+@dataclass
+class Cell:
+    """A part of the reference rows: all lie within ``radius`` of ``centre``."""
+
+    centre: np.ndarray
+    radius: float
+    pairs: Accumulator
+    skipped: Accumulator
+
+
+def _search_cells(queries: DataFrame, refs: DataFrame, sample: Sequence[Row], k: int, metric: str, vec: str) -> DataFrame:
+    """The k nearest of a reference table of any size, one cell of it at a time.
+
+    The k nearest of a sample give each query a distance that its neighbours cannot exceed. Reference
+    rows are dealt out to the nearest of a few centres. By the triangle inequality, a query's distance
+    from a centre then tells whether the cell can hold a neighbour; most cells need not be searched.
+    Each cell is sent to the tasks, its neighbours are written, and it is released again."""
+    spark, path = queries.sparkSession, scratch_path(queries.sparkSession, "neighbours")
+    queries.select(*WINDOW_ID, vec).write.parquet(f"{path}/plain")
+    queries = spark.read.parquet(f"{path}/plain")
+    drawn, shared = _nearest_in(queries, sample, k, metric, vec)
+    reach = drawn.where(F.col("rank") == k).groupBy(*WINDOW_ID).agg(F.map_from_entries(F.collect_list(F.struct("group", "distance"))).alias("reach"))
+    queries.join(reach, list(WINDOW_ID), "left").write.parquet(f"{path}/queries")
+    shared.destroy()
+    queries = spark.read.parquet(f"{path}/queries")
+
+    centres = np.array([r["v"] for r in sample[: CELLS_PER_BLOCK * math.ceil(refs.count() / BLOCK_REFERENCES)]], dtype=np.float64)
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), QUERY_ROWS):
+                part = batch.iloc[at:at + QUERY_ROWS]
+                dist = _distances(np.stack([np.asarray(v, dtype=np.float64) for v in part["v"]]), centres, metric)
+                yield part.assign(cell=dist.argmin(axis=1), far=dist.min(axis=1))
+
+    refs.mapInPandas(deal, "recording_id long, window_id long, g long, v array<double>, cell int, far double").write.partitionBy("cell").parquet(f"{path}/refs")
+    refs = spark.read.parquet(f"{path}/refs")
+    pairs, skipped = (spark.sparkContext.accumulator(0) for _ in range(2))
+    for r in refs.groupBy("cell").agg(F.count("*").alias("rows"), F.max("far").alias("far")).collect():  # one row per cell
+        radius = math.inf if metric == "cosine" else r.far  # the cosine distance knows no triangle inequality
+        parts = math.ceil(r.rows / BLOCK_REFERENCES)
+        for i in range(parts):
+            own = refs.where((F.col("cell") == r.cell) & (F.pmod(F.xxhash64(*WINDOW_ID), F.lit(parts)) == i)).collect()
+            found, shared = _nearest_in(queries, own, k, metric, vec, Cell(centres[r.cell], radius, pairs, skipped))
+            found.write.parquet(f"{path}/found/part={r.cell}-{i}")
+            shared.destroy()
+    log.info("nearest neighbours: %d of %d pairs of a query and a cell were ruled out", skipped.value, pairs.value)
+    best = Window.partitionBy(*WINDOW_ID, "group").orderBy("distance", "nb_recording_id", "nb_window_id")
+    return spark.read.parquet(f"{path}/found").drop("part").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 
 
 def knn_join(
@@ -226,27 +300,19 @@ def knn_join(
     given), ties broken by the smaller (recording_id, window_id). Output columns:
     recording_id, window_id, [group,] rank, nb_recording_id, nb_window_id, distance.
 
-    Reference rows are sent to all tasks, so query vectors are never shuffled. A table larger
-    than a block is saved and sent block by block, and the best of all blocks are kept. With
-    ``most_refs``, a larger table is reduced to that many rows drawn by hash, which is enough
-    to fit a classifier. Without reference rows there are no neighbours."""
+    Reference rows are sent to all tasks, so query vectors are never shuffled. A table too large
+    for that is searched cell by cell. With ``most_refs``, a larger table is reduced to that many
+    rows drawn by hash, which is enough to fit a classifier. Without reference rows there are no
+    neighbours."""
     if metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}; use one of {', '.join(METRICS)}")
     group = F.col(ref_group).cast("long") if ref_group else F.lit(0).cast("long")
     refs = refs.select(*WINDOW_ID, group.alias("g"), F.col(vec).alias("v")).where("g IS NOT NULL")
-    order = F.xxhash64(*WINDOW_ID, F.lit(7))
-    rows = refs.orderBy(order, *WINDOW_ID).limit(most_refs or BLOCK_REFERENCES + 1).collect()
+    rows = refs.orderBy(F.xxhash64(*WINDOW_ID, F.lit(7)), *WINDOW_ID).limit(most_refs or BLOCK_REFERENCES + 1).collect()
     if most_refs or len(rows) <= BLOCK_REFERENCES:
-        found = _nearest_in(queries, rows, k, metric, vec)
+        found = _nearest_in(queries, rows, k, metric, vec)[0]
     else:
-        spark, path = queries.sparkSession, scratch_path(queries.sparkSession, "neighbours")
-        refs.write.parquet(f"{path}/refs")
-        queries.select(*WINDOW_ID, vec).write.parquet(f"{path}/queries")
-        refs, queries = spark.read.parquet(f"{path}/refs"), spark.read.parquet(f"{path}/queries")
-        blocks = math.ceil(refs.count() / BLOCK_REFERENCES)
-        parts = [_nearest_in(queries, refs.where(F.pmod(order, F.lit(blocks)) == i).collect(), k, metric, vec) for i in range(blocks)]
-        best = Window.partitionBy(*WINDOW_ID, "group").orderBy("distance", "nb_recording_id", "nb_window_id")
-        found = functools.reduce(DataFrame.unionByName, parts).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+        found = _search_cells(queries, refs, rows, k, metric, vec)
     return found.withColumnRenamed("group", ref_group) if ref_group else found.drop("group")
 
 
@@ -357,10 +423,18 @@ def relieff(train: DataFrame, k: int = 10, label: str = "activity", vec: str = "
     j = nbs.join(own, on=list(WINDOW_ID)).join(other, on=["nb_recording_id", "nb_window_id"]).join(
         F.broadcast(sizes), on=label)
     coef = F.when(F.col(label) == F.col("__own"), F.lit(-1.0)).otherwise(F.col("__share")) / F.col("__kd")
-    contrib = j.select(F.zip_with("__x", "__y", lambda a, b: F.abs(a - b)).alias("__d"), coef.alias("__c"))
-    sums = contrib.select(F.posexplode("__d").alias("pos", "v"), "__c").groupBy("pos").agg(
-        F.sum(F.col("v") * F.col("__c")).alias("weight"))
-    return sums.select(F.col("pos").cast("int").alias("feature_index"), "weight")
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = None  # one value per feature, however many pairs a task has
+        for batch in batches:
+            if len(batch):
+                own = batch["__c"].to_numpy() @ np.abs(np.stack(batch["__x"].to_list()) - np.stack(batch["__y"].to_list()))
+                total = own if total is None else total + own
+        if total is not None:
+            yield pd.DataFrame({"feature_index": np.arange(len(total)), "weight": total})
+
+    sums = j.select("__x", "__y", coef.alias("__c")).mapInPandas(add_up, "feature_index int, weight double")
+    return sums.groupBy("feature_index").agg(F.sum("weight").alias("weight"))
 
 
 SYNTHETIC_BASE = 1 << 62

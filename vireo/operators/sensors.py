@@ -37,24 +37,34 @@ class CleanResult:
     rejected: DataFrame
 
 
-def clean_samples(samples: DataFrame, k: float = 4.0, pooled: list[str] | None = None) -> CleanResult:
+def _usable() -> Column:
+    """True for rows whose channels and timestamp are finite and that have a label."""
+    usable = F.col("activity").isNotNull()
+    for c in SENSOR_CHANNELS + ["ts_ms"]:
+        usable = usable & is_finite(F.col(c))
+    return usable
+
+
+def pooled_moments(samples: DataFrame, pooled: list[str] | None = None) -> DataFrame:
+    """One row: mean and population deviation over all usable values of the pooled columns."""
+    return samples.where(_usable()).select(F.explode(F.array(*(pooled or ACC))).alias("__v")).agg(
+        F.avg("__v").alias("__mu"), F.stddev_pop("__v").alias("__sd"))
+
+
+def clean_samples(samples: DataFrame, k: float = 4.0, pooled: list[str] | None = None,
+                  moments: DataFrame | None = None) -> CleanResult:
     """Drop rows with a non-finite channel, timestamp or label, then z-score outliers.
 
     The z-score uses one mean and one population deviation pooled over all values of
     the ``pooled`` columns (the three acceleration axes by default). A row goes when
     any of its pooled values lies strictly more than ``k`` deviations from the mean; a
-    zero deviation removes nothing. ``rejected`` carries a ``reason`` column.
+    zero deviation removes nothing. ``rejected`` carries a ``reason`` column. ``moments`` are
+    those of the samples (see :func:`pooled_moments`) unless others are given.
     """
     pooled = pooled or ACC
-    finite = F.lit(True)
-    for c in SENSOR_CHANNELS + ["ts_ms"]:
-        finite = finite & is_finite(F.col(c))
-    finite = finite & F.col("activity").isNotNull()
-    flagged = samples.withColumn("__finite", finite)
+    flagged = samples.withColumn("__finite", _usable())
     good = flagged.where("__finite")
-    stats = good.select(F.explode(F.array(*[F.col(c) for c in pooled])).alias("__v")).agg(
-        F.avg("__v").alias("__mu"), F.stddev_pop("__v").alias("__sd")
-    )
+    stats = pooled_moments(samples, pooled) if moments is None else moments
     # One-row statistics attached to every row; the single row is broadcast.
     scored = good.crossJoin(F.broadcast(stats))
     outlier = F.lit(False)

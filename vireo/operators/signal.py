@@ -61,14 +61,14 @@ def windows_by_count(
 
 
 def windows_by_time(samples: DataFrame, length_ms: float = 5000.0, step_ms: float = 2500.0,
-                    min_rows: int = 20) -> DataFrame:
+                    min_rows: int = 20, channels: tuple[str, ...] = ()) -> DataFrame:
     """Time windows [t0 + k*step, t0 + k*step + length) from each recording's first
     timestamp, while the window ends before the last timestamp; kept with more than
-    ``min_rows`` rows of a single activity."""
+    ``min_rows`` rows of a single activity. ``channels`` adds an array of each channel, in time order."""
     ok = samples.where(
         is_finite(F.col("acc_x")) & is_finite(F.col("acc_y")) & is_finite(F.col("acc_z"))
         & is_finite(F.col("ts_ms")) & F.col("activity").isNotNull()
-    ).select("recording_id", "ts_ms", "activity")
+    ).select("recording_id", "ts_ms", "activity", *channels)
     span = ok.groupBy("recording_id").agg(F.min("ts_ms").alias("t0"), F.max("ts_ms").alias("t1"))
     j = ok.join(span, on="recording_id")
     k1 = F.floor((F.col("ts_ms") - F.col("t0")) / F.lit(step_ms)).cast("long")
@@ -84,10 +84,11 @@ def windows_by_time(samples: DataFrame, length_ms: float = 5000.0, step_ms: floa
         .agg(
             F.first("t0").alias("__t0"), F.count(F.lit(1)).alias("rows"),
             F.min("activity").alias("activity"), F.max("activity").alias("__amax"),
+            *([F.array_sort(F.collect_list(F.struct("ts_ms", *channels))).alias("__pts")] if channels else []),
         )
         .where((F.col("rows") > min_rows) & (F.col("activity") == F.col("__amax")))
         .select("recording_id", "window_id", (F.col("__t0") + F.col("window_id") * F.lit(step_ms)).alias("start_ms"),
-                "rows", "activity")
+                "rows", "activity", *[F.col("__pts").getField(c).alias(c) for c in channels])
     )
 
 

@@ -123,6 +123,10 @@ SCHEMAS: dict[str, T.StructType] = {
         *[(c, T.DoubleType()) for c in ("x", "y", "vx", "vy", "angle", "angular_velocity")],
         ("left_leg", T.IntegerType()), ("right_leg", T.IntegerType()),
     ),
+    "motion_encoder": _s(
+        ("filter_id", T.LongType()), ("layer", T.IntegerType()), ("channel", T.IntegerType()), ("stride", T.IntegerType()),
+        ("width", T.IntegerType()), ("bias", T.DoubleType()), ("weights", T.ArrayType(T.DoubleType())),
+    ),
     "events": _s(
         ("event_id", T.LongType()), ("ts", NTZ), ("user_id", T.LongType()),
         ("event_type", T.StringType()), ("value", T.DoubleType()), ("props", T.StringType()),
