@@ -81,6 +81,19 @@ def positions_within(
     return bucketed_scan(df, keys, order_cols, bucket, sums={out: F.lit(1).cast("long")})
 
 
+def number_sessions(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], time: str, gap: float, bucket: str,
+                    out: str = "session") -> DataFrame:
+    """Number each key's sessions: a row whose ``time`` is more than ``gap`` after the row before it starts one.
+
+    ``time`` is a number that never falls along ``order_cols``, as in :func:`bucketed_scan`."""
+    part = [*keys, bucket]
+    before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    ends = df.groupBy(*part).agg(F.max(time).alias("__end")).select(*part, F.max("__end").over(before).alias("__prior"))
+    last = F.coalesce(F.lag(time).over(Window.partitionBy(*part).orderBy(*_cols(order_cols))), F.col("__prior"))
+    marked = df.join(ends, part).withColumn("__new", F.coalesce(F.col(time) - last > gap, F.lit(True)).cast("long"))
+    return bucketed_scan(marked, keys, order_cols, bucket, sums={out: F.col("__new")}).drop("__new", "__prior")
+
+
 def hash_rank_bucket(h: Column, bits: int = 12) -> Column:
     """A monotone bucket of a 64-bit hash: its top ``bits`` bits, as a signed range."""
     return F.floor(h.cast("double") / F.lit(float(2 ** (64 - bits))))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vireo.functions.numeric import is_finite
+from vireo.operators.ordered import number_sessions
 from vireo.operators.quantiles import exact_quantiles
 from vireo.sources.tables import SENSOR_CHANNELS
 
@@ -220,6 +221,20 @@ def class_balance(kept: DataFrame, threshold: float = 10.0) -> DataFrame:
     )
 
 
+def activity_diary(kept: DataFrame, gap_ms: float = 1000.0, activities: list[int] | None = None) -> DataFrame:
+    """Bouts of one activity by one participant, over all devices and recordings.
+
+    A sample belongs to the bout of the sample before it if it comes at most ``gap_ms`` later; other
+    activities in between do not matter."""
+    rows = kept.where(F.col("activity").isin(activities or ACTIVITIES)).select("participant_id", "activity", "ts_ms", "device_id")
+    rows = rows.withColumn("__hour", F.floor(F.col("ts_ms") / 3_600_000))
+    keys = ["participant_id", "activity"]
+    numbered = number_sessions(rows, keys, ["ts_ms"], "ts_ms", gap_ms, "__hour", "bout")
+    return numbered.groupBy(*keys, "bout").agg(
+        F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("end_ms"), ((F.max("ts_ms") - F.min("ts_ms")) / 1000).alias("seconds"),
+        F.count_distinct("device_id").alias("devices"), F.count("*").alias("samples")).drop("bout")
+
+
 def _name_map(names: dict[int, str]) -> Column:
     return F.create_map(*[x for k, v in names.items() for x in (F.lit(k), F.lit(v))])
 

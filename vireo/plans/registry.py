@@ -88,6 +88,11 @@ def site_visit_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.site_statistics(read_table(spark, tables_dir, "er_visits"))
 
 
+def site_doctor_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Doctors at work per site and hour, mean and peak."""
+    return V.doctor_demand(read_table(spark, tables_dir, "er_visits"))
+
+
 def site_backlog_alerts(spark: SparkSession, tables_dir: str, max_depth: int = 50) -> DataFrame:
     return V.backlog_alerts(read_table(spark, tables_dir, "er_visits"), max_depth)
 
@@ -250,3 +255,16 @@ n AS (SELECT person_id, count(*) AS readings FROM (SELECT DISTINCT person_id, x.
 SELECT record_id, person_id, count(*) OVER (PARTITION BY person_id) AS records, coalesce(readings, 0) AS readings
 FROM person LEFT JOIN n USING (person_id)
 """
+
+SITE_DOCTOR_DEMAND_SQL = """
+WITH v AS (SELECT DISTINCT ON (visit_id) * FROM er_visits WHERE start_attend < end_attend),
+h AS (SELECT site_id, start_attend AS a, end_attend AS b, unnest(generate_series(date_trunc('hour', start_attend),
+        date_trunc('hour', end_attend - INTERVAL 1 MICROSECOND), INTERVAL 1 HOUR)) AS hour FROM v),
+p AS (SELECT site_id, hour, greatest(a, hour) AS a, least(b, hour + INTERVAL 1 HOUR) AS b FROM h),
+k AS (SELECT x.site_id, x.hour, x.a, count(*) AS doctors
+      FROM (SELECT DISTINCT site_id, hour, a FROM p) x JOIN p y ON x.site_id = y.site_id AND x.hour = y.hour AND y.a <= x.a AND x.a < y.b
+      GROUP BY ALL)
+SELECT site_id, hour, count(*) AS visits, sum(epoch_us(b) - epoch_us(a)) / 3.6e9 AS mean_doctors,
+  (SELECT max(doctors) FROM k WHERE k.site_id = p.site_id AND k.hour = p.hour) AS peak_doctors
+FROM p GROUP BY site_id, hour
+"""

@@ -79,6 +79,11 @@ def activity_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.class_balance(cleaned(spark, tables_dir).kept)
 
 
+def activity_diary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each participant's bouts of activity, with their length and the devices that recorded them."""
+    return S.activity_diary(cleaned(spark, tables_dir).kept)
+
+
 def sensor_label_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.label_names(raw_samples(spark, tables_dir))
 
@@ -240,3 +245,11 @@ SENSOR_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
 FROM sensor_samples"""
     for c in ["acc_x", "acc_y", "acc_z", "gyro_x", "gyro_y", "gyro_z", "mag_x", "mag_y", "mag_z", "ts_ms"]
 )
+
+ACTIVITY_DIARY_SQL = KEPT_SAMPLES_SQL + """
+, r AS (SELECT *, coalesce(ts_ms - lag(ts_ms) OVER w > 1000, true) AS fresh FROM kept WHERE activity BETWEEN 1 AND 7
+        WINDOW w AS (PARTITION BY participant_id, activity ORDER BY ts_ms))
+, b AS (SELECT *, sum(fresh::INT) OVER (PARTITION BY participant_id, activity ORDER BY ts_ms) AS bout FROM r)
+SELECT participant_id, activity, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms, (max(ts_ms) - min(ts_ms)) / 1000 AS seconds,
+  count(DISTINCT device_id) AS devices, count(*) AS samples FROM b GROUP BY participant_id, activity, bout
+"""

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vireo.operators import timetable as TT
 from vireo.operators import transit as X
 from vireo.session import cut_lineage, scratch_path
 from vireo.sources.tables import read_table, write_split
@@ -222,6 +223,30 @@ def line_settings_update_job(spark: SparkSession, tables_dir: str, out_dir: str
     return spark.read.parquet(f"{out}/line_settings")
 
 
+def timetable_rebuild_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Work out which departures to add, cancel or keep so that each day follows the line settings in force.
+
+    Writes ``plan`` (one folder per action), the new ``timetable`` and the ``cancelled_trips``."""
+    out = out_dir or scratch_path(spark, "timetable")
+    trips, lines = _t(spark, tables_dir, "trips"), _t(spark, tables_dir, "metro_lines")
+    changes = X.line_changes(_t(spark, tables_dir, "api_requests"), _t(spark, tables_dir, "accounts"), lines)
+    done = write_split(TT.rebuild_timetable(trips, changes, lines), f"{out}/plan", "action")
+    done.where("action <> 'cancel'").drop("action").write.parquet(f"{out}/timetable")
+    trips.join(done.where("action = 'cancel'"), "trip_id", "left_semi").write.parquet(f"{out}/cancelled_trips")
+    return done
+
+
+def customer_journeys(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Join each customer's accepted taps into journeys.
+
+    Writes the ``journeys``, and as ``station_pairs`` how many lead from one first to one last station."""
+    out = out_dir or scratch_path(spark, "journeys")
+    TT.journeys(_validations(spark, tables_dir)).write.parquet(f"{out}/journeys")
+    done = spark.read.parquet(f"{out}/journeys")
+    done.groupBy("first_station", "last_station").agg(F.count("*").alias("journeys")).write.parquet(f"{out}/station_pairs")
+    return done
+
+
 def ticketing_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append new ticketing rows under the schema's rules; gives the refused ones.
 
@@ -498,7 +523,7 @@ SELECT i.user_id::BIGINT AS user_id,
 FROM ids i
 """
 
-LINE_SETTINGS_UPDATE_JOB_SQL = r"""
+_LINE_CHANGES_SQL = r"""
 WITH req AS (SELECT DISTINCT * FROM api_requests WHERE starts_with(route, 'PUT /line_operation/')),
 j AS (
   SELECT r.*, a.admin_level,
@@ -523,7 +548,10 @@ c AS (
     TRY_CAST(jb ->> '$.frequency_minutes' AS INTEGER) AS fm,
     TRY_CAST(jb ->> '$.vehicle_capacity' AS INTEGER) AS cap
   FROM k
-),
+)
+"""
+
+LINE_SETTINGS_UPDATE_JOB_SQL = _LINE_CHANGES_SQL + r""",
 last AS (
   SELECT line_id, st, et, fm, cap,
          row_number() OVER (PARTITION BY line_id ORDER BY received_at DESC, request_id DESC) AS rn
@@ -539,3 +567,20 @@ SELECT l.line_id,
   x.line_id IS NOT NULL AS changed
 FROM metro_lines l LEFT JOIN (SELECT * FROM last WHERE rn = 1) x ON x.line_id = l.line_id
 """
+
+TIMETABLE_REBUILD_JOB_SQL = _LINE_CHANGES_SQL + r""",
+days AS (SELECT unnest(generate_series(min(departs_at)::DATE, max(departs_at)::DATE, INTERVAL 1 DAY))::DATE AS day FROM trips),
+s AS (SELECT l.line_id, d.day, coalesce((
+        SELECT {'a': CASE WHEN length(st) = 5 THEN st || ':00' ELSE st END, 'b': CASE WHEN length(et) = 5 THEN et || ':00' ELSE et END, 'f': fm, 'c': cap}
+        FROM c WHERE c.reason = 'applied' AND c.line_id = l.line_id AND c.received_at <= d.day::TIMESTAMP
+        ORDER BY received_at DESC, request_id DESC LIMIT 1),
+        {'a': l.start_time, 'b': l.end_time, 'f': l.frequency_min, 'c': l.capacity}) AS x
+      FROM metro_lines l, days d),
+w AS (SELECT line_id, unnest(generate_series(day + x.a::TIME, day + x.b::TIME, to_minutes(x.f))) AS departs_at, x.c AS capacity FROM s
+      WHERE x.f > 0 AND regexp_full_match(x.a, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+        AND regexp_full_match(x.b, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') AND x.a <= x.b)
+SELECT line_id, departs_at, trip_id, CASE WHEN (line_id, departs_at) IN (SELECT (line_id, departs_at) FROM w)
+    AND trip_id = min(trip_id) OVER (PARTITION BY line_id, departs_at) THEN 'keep' ELSE 'cancel' END AS action, capacity
+FROM trips
+UNION ALL SELECT line_id, departs_at, NULL, 'add', capacity FROM w WHERE (line_id, departs_at) NOT IN (SELECT (line_id, departs_at) FROM trips)
+"""
