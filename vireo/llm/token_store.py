@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from vireo.llm.batches import slices
 from vireo.llm.chunks import ChunkMemo
+from vireo.llm.token_counts import byte_letters
 
 SCALE = 20  # frequencies of a table add up to 2**SCALE
 LOW = np.uint64(1 << 31)  # coder states stay from LOW up to LOW * 2**32
@@ -133,26 +134,19 @@ def _memo(vocabulary: str) -> ChunkMemo[bytes]:
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_str(vocabulary)
-    letters = library.get_vocab(with_added_tokens=False)
-    sizes = np.zeros(library.get_vocab_size(), np.int64)  # in bytes: the vocabulary has a letter for each byte
-    sizes[list(letters.values())] = [len(t) for t in letters]
-    for i, token in library.get_added_tokens_decoder().items():
-        sizes[i] = len(token.content.encode())
+    tokenize = library.model.tokenize
+    letters = str.maketrans({b: c for c, b in byte_letters().items()})
+    packed = [i.to_bytes(4, "little") for i in range(library.get_vocab_size())]
+
+    def word(chunk: str) -> bytes:
+        """A space and letters are one piece, which the library's model takes in the letters of its bytes."""
+        return b"".join([packed[t.id] for t in tokenize(chunk.encode().decode("latin-1").translate(letters))])
 
     def encode(chunks: list[str]) -> list[bytes]:
-        """Chunks that begin with a space are encoded as one text, many at a time, and parted by their lengths."""
-        out = []
-        for first in range(0, len(chunks), 256):
-            some = chunks[first : first + 256]
-            if all(c[:1] == " " and not c[-1].isspace() for c in some):
-                ids = np.array(library.encode("".join(some), add_special_tokens=False).ids, "<u4")
-                ends = np.searchsorted(np.cumsum(sizes[ids]), np.cumsum([len(c.encode()) for c in some])) + 1
-                data = ids.tobytes()
-                out += [data[4 * a : 4 * b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
-            else:
-                found = library.encode_batch_fast(some, add_special_tokens=False)
-                out += [np.array(e.ids, "<u4").tobytes() for e in found]
-        return out
+        plain = [c[:1] == " " and c[1:].isalpha() for c in chunks]
+        others = library.encode_batch_fast([c for c, p in zip(chunks, plain) if not p], add_special_tokens=False)
+        rest = iter([np.array(e.ids, "<u4").tobytes() for e in others])
+        return [word(c) if p else next(rest) for c, p in zip(chunks, plain)]
 
     return ChunkMemo(encode)
 
