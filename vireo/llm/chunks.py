@@ -11,60 +11,45 @@ import re
 from collections.abc import Callable
 from typing import Generic, TypeVar
 
-V = TypeVar("V", bytes, int)
+V = TypeVar("V")
 CUT = re.compile(r"(?<=\S)(?= )")
-SPACES = re.compile(r"\s ").search
-# Marks that often end a word. After a letter or digit they are always a piece of their own.
-MARKS = ".,;:!?)"
 
 
 class ChunkMemo(Generic[V]):
-    """Values of chunks, computed in batches; those of one chunk's pieces add up to its own.
+    """Values of chunks, computed in batches and kept up to a fixed number."""
 
-    Values are kept for the words seen lately: when there are more than ``limit``, those that were
-    not used since the last time are let go.
-    """
-
-    def __init__(self, compute: Callable[[list[str]], list[V]], limit: int = 400_000):
+    def __init__(self, compute: Callable[[list[str]], list[V]], limit: int = 700_000):
         self.compute, self.limit = compute, limit
         self.words: dict[str, V] = {}  # by the chunk without its leading space
-        self.before: dict[str, V] = {}
-        self.marks: dict[str, V] = {}
-
-    def learn(self, words: set[str]) -> None:
-        """Take over or compute the values of words that have no white space at their end."""
-        known, before, ending = self.words, self.before, []
-        old = words & before.keys()
-        known.update(zip(old, map(before.__getitem__, old)))
-        new = words - old
-        for word in [w for w in new if w[-1] in MARKS]:
-            stem = word.rstrip(MARKS)
-            if stem and stem[-1].isalnum():
-                ending.append((word, stem, word[len(stem) :]))
-        new.difference_update([w for w, *_ in ending])
-        stems = {s for _, s, _ in ending}.difference(known)
-        old = stems & before.keys()
-        known.update(zip(old, map(before.__getitem__, old)))
-        new = list(new | (stems - old))
-        known.update(zip(new, self.compute([" " + w for w in new])))
-        marks = list({m for *_, m in ending} - self.marks.keys())
-        self.marks.update(zip(marks, self.compute(marks)))
-        for word, stem, mark in ending:
-            known[word] = known[stem] + self.marks[mark]
 
     def values(self, texts: list[str]) -> list[list[V]]:
         """For each text, the values of its chunks in order."""
         if len(self.words) > self.limit:
-            self.words, self.before = {}, self.words
-        cut, new, rest = [], set(), []
+            self.words.clear()
+        known = self.words.get
+        cut, found, new = [], [], set()
         for text in texts:
-            # Where a space follows white space, and at white space at either end, a text is cut with care.
-            plain = bool(text) and not text[0].isspace() and not text[-1].isspace() and not SPACES(text)
-            parts = text.split(" ") if plain else CUT.split(text)
-            cut.append((plain, parts))
-            if plain:
-                new |= set(parts[1:]).difference(self.words)
-            rest += parts[:1] if plain else parts
-        self.learn(new)
-        known, others = self.words.__getitem__, iter(self.compute(rest))
-        return [[next(others), *map(known, parts[1:])] if plain else [next(others) for _ in parts] for plain, parts in cut]
+            parts = text.split(" ")
+            values = list(map(known, parts[1:-1]))
+            if None in values:
+                missing = {w for w, v in zip(parts[1:-1], values) if v is None}
+                values = None if any(not w or w[-1].isspace() for w in missing) else values
+                new |= missing if values else set()
+            if len(parts) == 1 or not parts[0] or parts[0][-1].isspace():
+                values = None
+            if values is None:  # at its start, or where a space follows white space, a text is cut with care
+                parts = CUT.split(text)
+            cut.append(parts)
+            found.append(values)
+        new = list(new)
+        self.words.update(zip(new, self.compute([" " + w for w in new])))
+        ends = iter(self.compute([c for parts, values in zip(cut, found) for c in (parts if values is None else (parts[0], " " + parts[-1]))]))
+        result = []
+        for parts, values in zip(cut, found):
+            if values is None:
+                result.append([next(ends) for _ in parts])
+            else:
+                if None in values:
+                    values = [known(w) if v is None else v for w, v in zip(parts[1:-1], values)]
+                result.append([next(ends), *values, next(ends)])
+        return result

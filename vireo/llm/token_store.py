@@ -9,8 +9,9 @@ which Spark writes to and reads from any store.
 
 from __future__ import annotations
 
+import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vireo.llm.batches import slices
-from vireo.llm.chunks import ChunkMemo
+from vireo.llm.bpe import PATTERN
 from vireo.llm.token_counts import byte_letters
 
 SCALE = 20  # frequencies of a table add up to 2**SCALE
@@ -130,25 +131,24 @@ def decode_frame(row: dict) -> Iterator[tuple[int, int, np.ndarray]]:
 
 
 @lru_cache(maxsize=2)
-def _memo(vocabulary: str) -> ChunkMemo[bytes]:
-    from tokenizers import Tokenizer
+def encoder(vocabulary: str) -> Callable[[str], np.ndarray]:
+    """A function that gives the ids of a text by a byte-level BPE vocabulary file in JSON.
 
-    library = Tokenizer.from_str(vocabulary)
-    tokenize = library.model.tokenize
-    letters = str.maketrans({b: c for c, b in byte_letters().items()})
-    packed = [i.to_bytes(4, "little") for i in range(library.get_vocab_size())]
-
-    def word(chunk: str) -> bytes:
-        """A space and letters are one piece, which the library's model takes in the letters of its bytes."""
-        return b"".join([packed[t.id] for t in tokenize(chunk.encode().decode("latin-1").translate(letters))])
-
-    def encode(chunks: list[str]) -> list[bytes]:
-        plain = [c[:1] == " " and c[1:].isalpha() for c in chunks]
-        others = library.encode_batch_fast([c for c, p in zip(chunks, plain) if not p], add_special_tokens=False)
-        rest = iter([np.array(e.ids, "<u4").tobytes() for e in others])
-        return [word(c) if p else next(rest) for c, p in zip(chunks, plain)]
+    The file is turned into ranks for the faster of two public libraries. That is possible if later
+    merges make higher ids, as files in the usual order do. Special strings in a text become one id.
+    """
+    import tiktoken
 
-    return ChunkMemo(encode)
+    spec, letters = json.loads(vocabulary), byte_letters()
+    ids = spec["model"]["vocab"]
+    merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
+    made = [ids[a + b] for a, b in merges]
+    if made != sorted(made):
+        raise ValueError("the vocabulary's ids are not in the order of its merges")
+    special = {t["content"]: t["id"] for t in spec.get("added_tokens") or []}
+    ranks = {bytes(letters[c] for c in token): i for token, i in ids.items() if token not in special}
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return lambda text: library.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
 
 
 def write_tokens(docs: DataFrame, vocabulary: str, end_id: int, path: str, key: str = "doc_id", text: str = "text") -> None:
@@ -158,19 +158,17 @@ def write_tokens(docs: DataFrame, vocabulary: str, end_id: int, path: str, key:
     a key stay, next to each other.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # one vocabulary file
-    end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, part = _memo(shared.value), TaskContext.get().partitionId()
+        encode, part = encoder(shared.value), TaskContext.get().partitionId()
         held, tokens, frame = [], 0, 0
         pack = lambda: pa.RecordBatch.from_pylist([encode_frame(held, part, frame)], schema=ARROW_FRAMES)
         for batch in batches:
             for rows in slices(batch, "text"):
-                ids = memo.values([t or "" for t in rows.column("text").to_pylist()])
-                for doc, own in zip(rows.column("key").to_pylist(), ids):
+                for doc, text in zip(rows.column("key").to_pylist(), rows.column("text").to_pylist()):
                     if doc is None:
                         raise ValueError(f"{key} is null in some row")
-                    held.append((doc, np.frombuffer(b"".join(own) + end, "<u4")))
+                    held.append((doc, np.append(encode(text or ""), np.uint32(end_id))))
                     tokens += len(held[-1][1])
                     if tokens >= FRAME_TOKENS:
                         yield pack()
