@@ -119,6 +119,31 @@ def test_mix_meets_targets(docs, rows):
     assert sorted(map(tuple, again.collect())) == sorted((r.doc_id, r.copies) for r in mixed)
 
 
+def test_every_length_is_taken_alike():
+    """Made-up sources of a thousand to a million words: no quarter of the lengths is taken much less than another."""
+    import numpy as np
+
+    rng = np.random.default_rng(2)
+    for n in (1000, 10_000, 300_000):
+        words = np.exp(rng.normal(5, 1.2, n)).astype(int) + 1
+        lengths, counts = np.unique(words, return_counts=True)
+        budget = int(0.4 * words.sum())
+        take = mixing.fit_budget(lengths, counts, budget)
+        assert (take * lengths).sum() == budget and (take <= counts).all()
+        quarters = np.searchsorted(np.quantile(words, [0.25, 0.5, 0.75]), lengths)
+        shares = [take[quarters == q].sum() / counts[quarters == q].sum() for q in range(4)]
+        assert max(shares) - min(shares) < 0.06, shares
+
+
+def test_near_duplicates_without_a_key(spark):
+    """Invented texts: different ones under one key or none stay, copies go."""
+    texts = ["the old town lies by a river", "nobody knows the name of the stone", "winter is quiet in the garden"]
+    rows = [(None, texts[0]), (None, texts[1]), (5, texts[1]), (7, texts[2]), (7, texts[0]), (7, texts[2]), (None, None), (8, "")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", F.lit(1)))
+    assert kept.columns == ["doc_id", "text", "row"]
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([(5, texts[1]), (7, texts[2]), (7, texts[0]), (8, "")])
+
+
 def test_subset_sum_is_the_best_one():
     import itertools
 

@@ -13,6 +13,7 @@ words, so word counts move packed, and no table of words ever has to fit in one
 from __future__ import annotations
 
 import math
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -195,8 +196,11 @@ def score_texts(docs: DataFrame, train: str = "train", key: str = "doc_id", text
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "language-model")
     rows = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(train), F.lit(False)).alias("train"), F.col(text).alias("text"))
-    rows.where("key IS NOT NULL").mapInArrow(_chunks, CHUNKS).write.option("compression", "zstd").parquet(f"{path}/chunks")
-    chunks = spark.read.schema(CHUNKS).parquet(f"{path}/chunks")
+    # Bucketed by chunk, the tokens stay where they are when answers are brought to their chunks.
+    table, buckets = f"language_model_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows.where("key IS NOT NULL").mapInArrow(_chunks, CHUNKS).write.option("compression", "zstd").option("path", f"{path}/chunks") \
+        .bucketBy(buckets, "chunk").saveAsTable(table)
+    chunks = spark.table(table)
 
     def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Training words that make up a thousandth of their chunk or more, and the size of the chunk."""
@@ -210,7 +214,7 @@ def score_texts(docs: DataFrame, train: str = "train", key: str = "doc_id", text
     top = [r.word for r in top.orderBy(F.desc("n"), "word").limit(SPREAD).collect()]
     common = np.array([w for w in top if w != end][:CONTEXTS], np.int64).view(np.uint64)
     frequent = np.sort(np.array(top, np.int64).view(np.uint64))
-    shards = max(1, math.ceil(docs.sparkSession.read.parquet(f"{path}/chunks").select(F.sum(F.length("words") / 8)).first()[0] or 0) * 2 // SHARD_PAIRS + 1)
+    shards = max(1, math.ceil(chunks.select(F.sum(F.length("words") / 8)).first()[0] or 0) * 2 // SHARD_PAIRS + 1)
     contexts = len(common) + 1
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -373,4 +377,7 @@ def score_texts(docs: DataFrame, train: str = "train", key: str = "doc_id", text
     answers = answers.unionByName(seated.mapInArrow(answer_followers, "chunk long, shard int, occupied binary, new binary"), allowMissingColumns=True)
     scored = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         finish, "key long, train boolean, n_tokens long, n_known long, base_score double, score double")
-    return scored.select(F.col("key").alias(key), "train", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    scored.write.parquet(f"{path}/scores")
+    spark.sql(f"DROP TABLE {table}")  # its files stay in the scratch folder
+    return spark.read.schema(scored.schema).parquet(f"{path}/scores").select(
+        F.col("key").alias(key), "train", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

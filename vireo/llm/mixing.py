@@ -18,8 +18,8 @@ from vireo.llm.batches import free_name
 from vireo.session import cut_lineage
 
 WORD = r"[^ \t\n\x0B\f\r]+"
-# Words of a budget that are left to exact fitting; the rest is taken evenly over all lengths.
-EXACT_WORDS = 1 << 16
+FITTED = 0.01  # share of a budget that is left to exact fitting
+MOST_FITTED = 1 << 18  # words that are fitted exactly at once, which bounds the table of sums
 BUCKET_ROWS = 1000
 
 
@@ -48,10 +48,11 @@ def subset_sum(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     """How many items of each length to take for the largest sum of ``budget`` at most.
 
     A bounded knapsack: counts are split into powers of two, and ``by[s]`` is the first of these
-    lots that made the sum s possible, so every lot is used once at most.
+    lots that made the sum s possible, so every lot is used once at most. Long items come first, as a
+    few of them change the mix of lengths least.
     """
     lots = []
-    for i, (length, count) in enumerate(zip(lengths.tolist(), counts.tolist())):
+    for i, length, count in reversed(list(zip(range(len(lengths)), lengths.tolist(), counts.tolist()))):
         size = 1
         while length and count and length <= budget:
             size = min(size, count)
@@ -75,24 +76,29 @@ def subset_sum(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
 
 
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length to take so that their words come as near to the budget as can be."""
+    """How many documents of each length to take so that their words come as near to the budget as can be.
+
+    Whatever the budget, the same share of the documents is taken at every length, short of the last
+    hundredth, which is left to exact fitting with what remains."""
     total = int((lengths * counts).sum())
-    even = max(0, budget - EXACT_WORDS) / max(1, total)
-    take = np.minimum(counts, np.diff(np.floor(np.cumsum(counts * min(even, 1.0))), prepend=0).astype(np.int64))
+    share = min(1.0, budget / max(1, total)) * (1 - FITTED)
+    even = np.diff(np.floor(np.cumsum(counts) * share), prepend=0).astype(np.int64)
+    take = np.minimum(counts, even)
     left = budget - int((lengths * take).sum())
     while left < 0:  # rounding took too much: give back one of the longest
         i = int(np.flatnonzero(take)[-1])
         take[i] -= 1
         left += int(lengths[i])
-    while left > 4 * EXACT_WORDS and (counts > take).any():  # or too little
-        i = np.flatnonzero((counts > take) & (lengths <= left))
-        if not len(i):
+    while left > MOST_FITTED:  # a larger rest is spread over the lengths again, one document of each
+        more = np.flatnonzero((counts > take) & (lengths > 0) & (lengths <= left))
+        if not len(more):
             break
-        i = i[-1]
-        n = min(int(counts[i] - take[i]), max(1, (left - EXACT_WORDS) // int(lengths[i])))
-        take[i] += n
-        left -= n * int(lengths[i])
-    return take + subset_sum(lengths, counts - take, min(left, 8 * EXACT_WORDS))
+        some = more[np.cumsum(lengths[more][::-1])[::-1] <= left] if lengths[more].sum() > left else more
+        some = some if len(some) else more[-1:]
+        times = max(1, min(int((counts - take)[some].min()), (left - MOST_FITTED) // int(lengths[some].sum())))
+        take[some] += times
+        left -= times * int(lengths[some].sum())
+    return take + subset_sum(lengths, counts - take, min(left, 2 * MOST_FITTED))
 
 
 def mix(docs: DataFrame, weight: Callable[[int], float], share: float = 1.5, most: int = 2, seed: int = 0,

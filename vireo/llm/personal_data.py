@@ -121,7 +121,7 @@ def mask_personal_data(docs: DataFrame, text: str = "text", kinds: tuple[Kind, .
     """Replace each confirmed match in the text by its kind in brackets, one kind after another.
 
     A null text stays null. ``length`` names a column that holds the length of the text and is
-    brought up to date. All other columns stay as they are.
+    brought up to date, if the table has it. All other columns stay as they are.
     """
     for kind in kinds:
         columns = docs.columns
@@ -131,7 +131,7 @@ def mask_personal_data(docs: DataFrame, text: str = "text", kinds: tuple[Kind, .
         parts = F.transform(F.sequence(F.lit(0), F.size(found) - 1), mask)
         masked = F.when(F.size(found) > 0, F.concat(F.array_join(parts, ""), F.element_at(gaps, -1))).otherwise(F.col(text))
         docs = work.select(*[masked.alias(c) if c == text else F.col(c) for c in columns])
-    return docs.withColumn(length, F.length(text).cast(docs.schema[length].dataType)) if length else docs
+    return docs.withColumn(length, F.length(text).cast(docs.schema[length].dataType)) if length in docs.columns else docs
 
 
 def span_digest(spans: Column) -> Column:

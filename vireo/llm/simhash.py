@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vireo.llm.batches import add_text_columns
+from vireo.llm.batches import add_text_columns, free_name
 from vireo.session import cut_lineage
 
 BITS = 64
@@ -122,10 +122,20 @@ def group_near_duplicates(docs: DataFrame, width: int = 3, radius: int = 3, key:
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 3, radius: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row of each component: that of the smallest key (any one, should rows repeat it)."""
-    grouped = group_near_duplicates(docs, width, radius, key, text)
-    kept = grouped.where(F.col(key) == F.col("component_id")).select(key)
-    return docs.join(kept, key, "left_semi").select(*docs.columns).dropDuplicates([key])
+    """One row of each group of near duplicates: that of the smallest key, null keys last.
+
+    Rows are told apart by what they hold, so different texts under one key or a null key are groups
+    of their own. Of rows that are equal in key and text, one stays.
+    """
+    # The smallest (no key, key, hash of the text) of a group names its row.
+    text_hash = F.coalesce(F.xxhash64(F.coalesce(F.col(text), F.lit(""))), F.lit(0))
+    name = F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), text_hash.alias("hash"))
+    row = free_name(docs, "row")
+    named = docs.withColumn(row, name)
+    grouped = group_near_duplicates(named.select(row, text), width, radius, row, text)
+    kept = grouped.where(F.col(row) == F.col("component_id")).select(F.col(f"{row}.hash").alias("hash"), F.col(f"{row}.key").alias("kept_key"))
+    same = F.col(row)["hash"].eqNullSafe(F.col("hash")) & F.col(row)["key"].eqNullSafe(F.col("kept_key"))
+    return named.join(kept.distinct(), same, "left_semi").dropDuplicates([row]).select(*docs.columns)
 
 
 def as_hex(fingerprint: Column) -> Column:
