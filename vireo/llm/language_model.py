@@ -29,7 +29,7 @@ from vireo.llm.batches import slices
 from vireo.session import scratch_path
 
 CHUNK_TOKENS = 1 << 22
-SHARD_PAIRS = 1 << 21  # about so many words with their contexts in a shard
+SHARD_PAIRS = 3 << 19  # about so many words with their contexts in a shard
 CONTEXTS = 8  # the most common words, which serve new tables; one more stands for none of them
 SPREAD = 1000  # the followers of so many frequent words are dealt out over all shards
 DISCOUNT, STRENGTH = 0.7, 10.0
@@ -67,10 +67,16 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pack()
 
 
+def give_back() -> None:
+    """Return what Arrow keeps of the last group's memory before the next one is worked on."""
+    pa.default_memory_pool().release_unused()
+
+
 class Chunk:
     """The arrays of one chunk, and its distinct pairs of a word and a context."""
 
     def __init__(self, row: dict, common: np.ndarray | None = None):
+        give_back()
         self.doc_ids = np.frombuffer(row["doc_ids"], "<i8")
         self.lengths = np.frombuffer(row["lengths"], "<u4").astype(np.int64)
         self.codes = np.frombuffer(row["codes"], np.uint32)
@@ -228,6 +234,7 @@ def score_texts(docs: DataFrame, train: str = "train", key: str = "doc_id", text
     state = "shard int, chunks array<long>, places array<binary>, word binary, context binary, count binary, tables binary, sent binary, top binary"
 
     def fit(table: pa.Table) -> pa.Table:
+        give_back()
         table = table.sort_by("chunk")
         asked = [np.frombuffer(b"".join(table[c].to_pylist()), k) for c, k in (("words", np.uint64), ("contexts", np.uint8), ("counts", np.uint32))]
         words, word = np.unique(asked[0], return_inverse=True)
@@ -307,6 +314,7 @@ def score_texts(docs: DataFrame, train: str = "train", key: str = "doc_id", text
     seats = "shard int, chunks array<long>, places array<binary>, pair_before binary, held binary, customers binary, tables binary, frequent binary"
 
     def fit_followers(table: pa.Table) -> pa.Table:
+        give_back()
         table = table.sort_by("chunk")
         counts = unpack_all(table["counts"], np.uint32)
         names, before = np.unique(np.concatenate(unpack_all(table["before"], np.uint64)), return_inverse=True)
