@@ -172,3 +172,44 @@ def test_constant_channel_gives_zero(spark):
                                ["recording_id", "window_id", *cols.keys()])
     row = correlation_features(df).first()
     assert row.corr_acc_xy == 0.0 and row.corr_acc_xz == 0.0
+
+
+def _spectral(x: np.ndarray, rate: float) -> list[float]:
+    """The twelve spectrum statistics by a direct Fourier sum."""
+    n = len(x)
+    dev = x - x.mean() if x.min() < x.max() else np.zeros(n)
+    k = np.arange(1, (n - 1) // 2 + 1)
+    amp = np.abs((dev * np.exp(-2j * np.pi * np.outer(k, np.arange(n)) / n)).sum(axis=1))
+    f, total = k * rate / n, amp.sum()
+    p = amp / total if total else amp
+    centre = (p * f).sum()
+    return [total, amp.mean(), amp.std(), np.median(amp), centre, np.sqrt((p * (f - centre) ** 2).sum()), f[amp.argmax()], amp.max(),
+            -(p * np.log2(p + 1e-12)).sum(), p[f <= 5].sum(), p[(f > 5) & (f <= 10)].sum(), p[f > 10].sum()]
+
+
+def test_all_feature_values_match_plain_formulas():
+    """Random windows, some of whose channels are constant at values whose mean is easily off by a rounding step."""
+    from vireo.functions import features as FX
+
+    rng = np.random.default_rng(8)
+    names = [f"{s}_{a}" for s in AXES for a in "xyz"]
+    raw = {c: rng.normal(size=(40, 250)) * 3 for c in names}
+    for i in range(40):
+        for c in rng.choice(names, 4, replace=False):
+            raw[c][i] = rng.normal() * 10
+        if i % 4 == 0:
+            raw["acc_x"][i], raw["acc_y"][i], raw["acc_z"][i] = 0.1, 0.3, rng.normal()
+    got = FX.feature_vectors(raw, 50.0)
+    assert got.shape == (40, len(FX.feature_names())) == (40, 369)
+    for i in range(40):
+        ch = _channels({c: raw[c][i] for c in names})
+        flat = {c: x.min() == x.max() for c, x in ch.items()}
+        want = []
+        for c in FX.CHANNELS:
+            own = _temporal(ch[c]) | (dict.fromkeys(("std", "skew", "kurtosis", "mad", "autocorr_lag1"), 0.0) if flat[c] else {})
+            want += [own[k] for k in FX.TEMPORAL_STATS]
+        for c in FX.CHANNELS:
+            want += _spectral(ch[c], 50.0)
+        for a, b in FX.CORRELATION_PAIRS:
+            want.append(0.0 if flat[a] or flat[b] else np.corrcoef(ch[a], ch[b])[0, 1])
+        assert np.allclose(got[i], want, rtol=1e-6, atol=1e-7), [(n, g, w) for n, g, w in zip(FX.feature_names(), got[i], want) if not np.isclose(g, w, rtol=1e-6, atol=1e-7)][:5]
