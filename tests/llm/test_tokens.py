@@ -38,11 +38,28 @@ def test_ids_equal_the_library_and_decode_to_the_text(docs, rows):
 
 
 def test_counts_equal_the_library(docs, library):
-    counted = token_counts.count_tokens(docs, token_counts.read_vocabulary(tokenizer_file(VOCABULARY)), 20)
+    counted = token_counts.count_tokens(docs, token_counts.read_vocabulary(tokenizer_file(VOCABULARY))).drop("score")
+    asked = token_counts.tokens_within(token_counts.characters_within(token_counts.characters_within(counted, 20), 0, "none"), 30)
+    for r in asked.collect():
+        text = r.text or ""
+        assert r.n_tokens == len(ids_of(library, text)) and r.n_bytes == len(text.encode())
+        assert len(ids_of(library, text[: r.fit_chars])) <= 20 and r.none == 0
+        assert r.fit_chars == len(text) or len(ids_of(library, text[: r.fit_chars + 1])) > 20
+        assert r.first_tokens == len(ids_of(library, text[:30]))
+
+
+def test_stored_counts_equal_the_library_at_every_prefix(spark, library):
+    """Invented texts whose chunks end in white space, marks, contractions and special strings."""
+    texts = ["It's  the\n\n end, we'll\t see <|endoftext|> x", "<|endoftext|>" * 12 + "<|endo", "é漢😀 ½ a  b   ", "", "\n \n a"]
+    counted = token_counts.count_tokens(spark.createDataFrame([(t,) for t in texts], "text string"), token_counts.read_vocabulary(tokenizer_file(VOCABULARY)))
     for r in counted.collect():
-        assert r.n_tokens == len(ids_of(library, r.text)) and r.n_bytes == len((r.text or "").encode())
-        assert r.over_limit == (r.n_tokens > 20)
-        assert len(ids_of(library, (r.text or "")[: r.fit_chars])) <= 20
+        assert token_counts.unpack(r.prefix_counts).tolist() == [len(ids_of(library, r.text[:i])) for i in range(len(r.text) + 1)]
+
+
+def test_stored_counts_keep_large_changes():
+    for changes in ([], [1, 0, -3], [1, 200, -199]):
+        stored = token_counts.pack(np.array(changes, np.int32))
+        assert token_counts.unpack(stored).tolist() == [0, *np.cumsum(changes, dtype=int)]
 
 
 def test_every_prefix_is_counted_exactly(rows, library):
@@ -76,7 +93,7 @@ def test_blocks_decode_alone_and_damage_is_found():
 def test_empty_tables(spark, empty):
     ranks, vocabulary = bpe.read_ranks(tokenizer_file(RANKS)), token_counts.read_vocabulary(tokenizer_file(VOCABULARY))
     assert bpe.decode(bpe.encode(empty, ranks), ranks).count() == 0
-    assert token_counts.count_tokens(empty, vocabulary, 5).count() == 0
+    assert token_counts.characters_within(token_counts.count_tokens(empty, vocabulary), 5).count() == 0
     path = scratch_path(spark, "token-store")
     token_store.write_tokens(empty, vocabulary, 2, path)
     assert token_store.read_tokens(spark, path).count() == 0

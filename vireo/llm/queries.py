@@ -70,7 +70,8 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_lengths(spark: SparkSession, tables_dir: str, limit: int = 512) -> DataFrame:
     """Tokens of each document, whether they pass the limit, and how much of the text fits."""
     vocabulary = token_counts.read_vocabulary(tokenizer_file(VOCABULARY))
-    return token_counts.count_tokens(documents(spark, tables_dir).select("doc_id", "text"), vocabulary, limit).drop("text")
+    counted = token_counts.count_tokens(documents(spark, tables_dir).select("doc_id", "text"), vocabulary).drop("text")
+    return token_counts.characters_within(counted, limit).select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"), "fit_chars")
 
 
 def stored_tokens(spark: SparkSession, tables_dir: str, end_id: int = 2) -> DataFrame:

@@ -3,18 +3,21 @@
 A sequence of BPE tokens is the encoding of its bytes exactly if each pair of neighbours is
 the encoding of theirs. So the last token at each prefix of a piece is the one suffix that
 fits the last token before it, and its count is one more than the count there. One pass
-over a piece thus gives the count at every prefix, and questions about truncation or token
-budgets need no further encoding.
+over a piece thus gives the count at every prefix. These counts are stored with each text, and
+questions about truncation or token budgets are answered from them without encoding again.
 """
 
 from __future__ import annotations
 
 import json
-from bisect import bisect_right
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import accumulate, islice
+from itertools import accumulate
+from operator import sub
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -22,7 +25,7 @@ from pyspark.sql import types as T
 
 from vireo.llm.batches import add_text_columns
 from vireo.llm.bpe import NONE, PATTERN
-from vireo.llm.chunks import CUT, ChunkMemo
+from vireo.llm.chunks import ChunkMemo
 
 CONTRACTIONS = {"'re", "'ve", "'ll"}
 
@@ -58,9 +61,9 @@ class PrefixCounter:
         merges = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         self.ranks = {(raw(a), raw(b)): i for i, (a, b) in enumerate(merges)}
         self.fits: dict[tuple[int, int], bool] = {}
-        self.totals: dict[str, int] = {}
+        self.known: dict[str, array] = {}  # counts by character of pieces met before
         self.split = regex.compile(PATTERN)
-        self.memo = ChunkMemo(lambda chunks: [self.total(c) for c in chunks])
+        self.memo = ChunkMemo(lambda chunks: [self.changes(c) for c in chunks])
 
     def _fit(self, left: int, right: int) -> bool:
         """Whether the two tokens are the encoding of their joined bytes."""
@@ -94,29 +97,27 @@ class PrefixCounter:
             done = at + 1
         return counts
 
-    def total(self, chunk: str) -> int:
-        """Tokens of a whole chunk, with special strings in it as one token each."""
-        if self.special and (found := self.special.findall(chunk)):
-            return len(found) + sum(map(self.plain_total, self.special.split(chunk)))
-        return self.plain_total(chunk)
-
-    def plain_total(self, chunk: str) -> int:
-        total, known = 0, self.totals
-        for piece in self.split.findall(chunk):
-            if (n := known.get(piece)) is None:
-                if len(known) > 500_000:
-                    known.clear()
-                known[piece] = n = self.piece(piece.encode("utf-8", "replace"))[-1]
-            total += n
-        return total
+    def changes(self, chunk: str) -> bytes:
+        """By how much each character changes the token count, as 32-bit integers."""
+        counts = self.prefixes(chunk)
+        return array("i", map(sub, counts[1:], counts)).tobytes()
 
     def prefixes(self, chunk: str) -> list[int]:
-        """Token counts of the first 0, 1, 2, ... characters, each as if the text ended there."""
-        if self.special and (found := self.special.search(chunk)):
-            head, name = chunk[: found.start()], found.group()
-            inside = [self.plain_total(head + name[:i]) for i in range(1, len(name))]
-            after = self.plain_total(head) + 1
-            return self.prefixes(head) + inside + [after + n for n in self.prefixes(chunk[found.end() :])]
+        """Token counts of the first 0, 1, 2, ... characters, each as if the text ended there.
+
+        A special string counts as one token once it is complete.
+        """
+        counts, start = [0], 0
+        for found in self.special.finditer(chunk) if self.special else ():
+            head, name, before = chunk[start : found.start()], found.group(), counts[-1]
+            own = self._plain_prefixes(head)
+            own += [self._plain_prefixes(head + name[:i])[-1] for i in range(1, len(name))] + [own[-1] + 1]
+            counts += [before + n for n in own[1:]]
+            start = found.end()
+        before = counts.pop()
+        return counts + [before + n for n in self._plain_prefixes(chunk[start:])]
+
+    def _plain_prefixes(self, chunk: str) -> list[int]:
         counts, before, at, total = [0] * (len(chunk) + 1), {}, 0, 0
         for piece in self.split.findall(chunk):
             before[at] = total
@@ -131,19 +132,25 @@ class PrefixCounter:
             counts[run.start() + 1 : run.end() + 1] = [before[run.start()] + n for n in own]
         return counts
 
-    def _by_character(self, piece: str) -> list[int]:
-        counts = self.piece(piece.encode("utf-8", "replace"))
-        return [counts[end] for end in accumulate(len(c.encode("utf-8", "replace")) for c in piece)]
+    def _by_character(self, piece: str) -> array:
+        if (own := self.known.get(piece)) is None:
+            if len(self.known) > 300_000:
+                self.known.clear()
+            counts = self.piece(piece.encode("utf-8", "replace"))
+            ends = range(1, len(counts)) if piece.isascii() else accumulate(len(c.encode("utf-8", "replace")) for c in piece)
+            self.known[piece] = own = array("i", [counts[end] for end in ends])
+        return own
+
 
-    def fitting(self, text: str, chunk_counts: list[int], limit: int) -> int:
-        """Characters of the longest prefix, by whole chunks and then within one, of ``limit`` tokens at most."""
-        sums = list(accumulate(chunk_counts[: limit + 1], initial=0))
-        if sums[-1] <= limit:
-            return len(text)
-        whole = bisect_right(sums, limit) - 1
-        cuts = [0, *(m.start() for m in islice(CUT.finditer(text), whole + 1)), len(text)]
-        inner = self.prefixes(text[cuts[whole] : cuts[whole + 1]])
-        return cuts[whole] + max(i for i, n in enumerate(inner) if sums[whole] + n <= limit)
+def pack(changes: np.ndarray) -> bytes:
+    """Changes of the count by character: the bytes of each number (1 or 4), then the numbers."""
+    size = 4 if changes.size and (changes.min() < -128 or changes.max() > 127) else 1
+    return bytes([size]) + changes.astype(f"<i{size}").tobytes()
+
+
+def unpack(stored: bytes) -> np.ndarray:
+    """Token counts of the first 0, 1, 2, ... characters."""
+    return np.cumsum(np.frombuffer(b"\0" * stored[0] + stored[1:], f"<i{stored[0]}"), dtype=np.int64)
 
 
 @lru_cache(maxsize=2)
@@ -158,12 +165,11 @@ def read_vocabulary(path: str) -> str:
         return file.read()
 
 
-def count_tokens(docs: DataFrame, vocabulary: str, limit: int, text: str = "text") -> DataFrame:
-    """Add ``n_bytes``, ``n_tokens``, ``over_limit`` and ``fit_chars``.
+def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
+    """Add ``n_bytes``, ``n_tokens`` and ``prefix_counts``, the packed token counts at every prefix.
 
-    ``fit_chars`` is how many characters may stay for the text to have ``limit`` tokens at most.
-    Special strings within a text count as one token. A null text counts as empty. Columns of
-    the same names are replaced.
+    The last takes about one byte for each character. Special strings within a text count as one
+    token. A null text counts as empty. Columns of the same names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # one vocabulary file
 
@@ -172,14 +178,26 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int, text: str = "text
 
         def compute(rows: list) -> list[pa.Array]:
             texts = [t or "" for t in rows]
-            counts = counter.memo.values(texts)
-            totals = list(map(sum, counts))
-            fit = [len(t) if n <= limit else counter.fitting(t, c, limit) for t, c, n in zip(texts, counts, totals)]
-            return [pa.array([len(t.encode("utf-8", "replace")) for t in texts], pa.int64()), pa.array(totals, pa.int64()),
-                    pa.array([n > limit for n in totals], pa.bool_()), pa.array(fit, pa.int64())]
+            changes = [np.frombuffer(b"".join(parts), np.int32) for parts in counter.memo.values(texts)]
+            return [pa.array([len(t.encode("utf-8", "replace")) for t in texts], pa.int64()),
+                    pa.array([int(c.sum()) for c in changes], pa.int64()), pa.array(map(pack, changes), pa.binary())]
 
         return compute
 
     return add_text_columns(docs, text, T.StructType([
-        T.StructField("n_bytes", T.LongType()), T.StructField("n_tokens", T.LongType()),
-        T.StructField("over_limit", T.BooleanType()), T.StructField("fit_chars", T.LongType())]), start)
+        T.StructField("n_bytes", T.LongType()), T.StructField("n_tokens", T.LongType()), T.StructField("prefix_counts", T.BinaryType())]), start)
+
+
+def _answer(counted: DataFrame, name: str, ask: Callable[[np.ndarray], int]) -> DataFrame:
+    compute = lambda stored: [pa.array([None if s is None else int(ask(unpack(s))) for s in stored], pa.int64())]
+    return add_text_columns(counted, "prefix_counts", T.StructType([T.StructField(name, T.LongType())]), lambda: compute)
+
+
+def characters_within(counted: DataFrame, limit: int, name: str = "fit_chars") -> DataFrame:
+    """Add how many characters may stay for a text to have ``limit`` tokens at most, from its stored counts."""
+    return _answer(counted, name, lambda counts: np.flatnonzero(counts <= limit)[-1])
+
+
+def tokens_within(counted: DataFrame, characters: int, name: str = "first_tokens") -> DataFrame:
+    """Add how many tokens the first ``characters`` of each text have, from its stored counts."""
+    return _answer(counted, name, lambda counts: counts[min(characters, len(counts) - 1)])
