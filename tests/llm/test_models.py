@@ -81,3 +81,32 @@ def test_toxicity_on_held_out_texts(spark):
     assert all((r.score >= 0.5) == (r.toxic == 1) for r in tested if r.doc_id >= 900)
     nothing = toxicity.learn(docs.where("false"), docs.where("false"))
     assert {r.score < 1e-6 for r in toxicity.score_toxicity(docs, nothing).collect()} == {True}
+
+
+def test_short_words_can_be_terms(spark):
+    """An invented insult of three letters, beside a longer harmless word that begins with it."""
+    rng = random.Random(8)
+    text = lambda bad: " ".join("zub" if bad and rng.random() < 0.1 else rng.choice(["zubrowka", "river", "stone", "an", "old"]) for _ in range(60))
+    docs = spark.createDataFrame([(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(600)], "doc_id long, text string, toxic int")
+    model = toxicity.learn(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    assert list(model.terms) == ["zub "]
+    tested = toxicity.score_toxicity(docs, model).collect()
+    assert sum((r.score >= 0.5) == (r.toxic == 1) for r in tested) >= 0.97 * len(tested)
+
+
+def test_features_equal_a_plain_search():
+    """Weights summed word by word: the longest term that fits, unless an innocent phrase covers it."""
+    lexicon = toxicity.Lexicon({"blor": 2.0, "blorgf": 3.0, "zub ": 1.5, "smeit": 1.0}, (0.0,) * 4, ("zub river",))
+    rng = random.Random(2)
+    for size in [0, 1, 2, *[30] * 40]:
+        words = [rng.choice(["blorgface", "blorp", "zub", "zubs", "smeltwit", "river", "Züb", "zub"]) for _ in range(size)]
+        folded = [toxicity.fold(w).strip() for w in words]
+        total = 0.0
+        for i, word in enumerate(folded):
+            if folded[i : i + 2] == ["zub", "river"]:
+                continue
+            fitting = [t for t in lexicon.terms if (word + " ").startswith(t)]
+            total += lexicon.terms[max(fitting, key=len)] if fitting else 0
+        one, share, log_total, log_words = toxicity.features(" ".join(words), lexicon.automaton())
+        assert (one, log_words) == (1.0, math.log(max(1, size)))
+        assert share == pytest.approx(min(1, 10 * total / max(1, size))) and log_total == pytest.approx(math.log1p(total))

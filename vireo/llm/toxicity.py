@@ -31,7 +31,7 @@ ORDINARY = frozenset("áàâäçéèêíîñóôöúùûüß")
 INNOCENT = ("trash can", "trash bag", "trash bin", "pond scum", "soap scum", "clown fish", "loser bracket", "idiot light")
 SAMPLE_PER_LABEL = 5000  # labelled texts of each kind that a model is learned from, at most
 MOST_TERMS = 2000
-PREFIXES = range(4, 10)
+PREFIXES = range(4, 10)  # letters of the beginnings of words that can be terms, besides whole words
 
 
 class _Folding(dict):
@@ -56,7 +56,7 @@ def fold(text: str) -> str:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Beginnings of words with their weights, and the curve from features to a score."""
+    """Beginnings of words, and whole words with a space after them, with their weights; the curve from features to a score."""
 
     terms: dict[str, float]
     curve: tuple[float, ...]
@@ -90,7 +90,7 @@ def features(text: str, automaton: ahocorasick.Automaton) -> tuple[float, float,
 
 
 def _count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Uses of each beginning of a word in toxic and in clean texts, and toxic texts that have it."""
+    """Uses of each word and beginning of a word in toxic and in clean texts, and toxic texts that have it."""
     for batch in batches:
         for part in slices(batch, "text"):
             uses, texts = (Counter(), Counter()), Counter()
@@ -98,6 +98,7 @@ def _count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 words = Counter(fold(text or "").split())
                 own = Counter()
                 for word, n in words.items():
+                    own[word + " "] += n
                     for size in PREFIXES:
                         if size <= len(word):
                             own[word[:size]] += n
