@@ -13,7 +13,7 @@ import json
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, islice
 from operator import sub
 
 import ahocorasick
@@ -28,6 +28,7 @@ from vireo.llm.bpe import NONE, PATTERN
 from vireo.llm.chunks import ChunkMemo
 
 CONTRACTIONS = {"'re", "'ve", "'ll"}
+WHITE = regex.compile(r"\s+")
 
 
 def byte_letters() -> dict[str, int]:
@@ -60,7 +61,7 @@ class PrefixCounter:
         self.endings.make_automaton()
         merges = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         self.ranks = {(raw(a), raw(b)): i for i, (a, b) in enumerate(merges)}
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}  # by the ids of two tokens, the left one times 2 ** 32
         self.known: dict[str, array] = {}  # counts by character of pieces met before
         self.split = regex.compile(PATTERN)
         self.memo = ChunkMemo(lambda chunks: [self.changes(c) for c in chunks])
@@ -78,7 +79,7 @@ class PrefixCounter:
                 break
             i = ranks.index(low)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        self.fits[left, right] = fit = parts == pair
+        self.fits[left << 32 | right] = fit = parts == pair
         return fit
 
     def piece(self, data: bytes) -> list[int]:
@@ -89,7 +90,7 @@ class PrefixCounter:
                 continue  # a longer token fits here
             start = at + 1 - size
             if start:
-                fit = fits.get((last[start], token))
+                fit = fits.get(last[start] << 32 | token)
                 if not (self._fit(last[start], token) if fit is None else fit):
                     continue
             counts.append(counts[start] + 1)
@@ -100,15 +101,17 @@ class PrefixCounter:
     def changes(self, chunk: str) -> bytes:
         """By how much each character changes the token count, as 32-bit integers."""
         counts = self.prefixes(chunk)
-        return array("i", map(sub, counts[1:], counts)).tobytes()
+        return array("i", map(sub, islice(counts, 1, None), counts)).tobytes()
 
     def prefixes(self, chunk: str) -> list[int]:
         """Token counts of the first 0, 1, 2, ... characters, each as if the text ended there.
 
         A special string counts as one token once it is complete.
         """
+        if not self.special or not self.special.search(chunk):
+            return self._plain_prefixes(chunk)
         counts, start = [0], 0
-        for found in self.special.finditer(chunk) if self.special else ():
+        for found in self.special.finditer(chunk):
             head, name, before = chunk[start : found.start()], found.group(), counts[-1]
             own = self._plain_prefixes(head)
             own += [self._plain_prefixes(head + name[:i])[-1] for i in range(1, len(name))] + [own[-1] + 1]
@@ -118,8 +121,11 @@ class PrefixCounter:
         return counts + [before + n for n in self._plain_prefixes(chunk[start:])]
 
     def _plain_prefixes(self, chunk: str) -> list[int]:
+        pieces = self.split.findall(chunk)
+        if len(pieces) == 1 and chunk not in CONTRACTIONS:
+            return [0, *self._by_character(chunk)]
         counts, before, at, total = [0] * (len(chunk) + 1), {}, 0, 0
-        for piece in self.split.findall(chunk):
+        for piece in pieces:
             before[at] = total
             own = self._by_character(piece)
             counts[at + 1 : at + len(piece) + 1] = [total + n for n in own]
@@ -127,7 +133,7 @@ class PrefixCounter:
                 counts[at + 2] = total + own[0] + self.piece(piece[1].encode())[-1]
             at += len(piece)
             total += own[-1]
-        for run in regex.finditer(r"\s+", chunk):  # cut in or after white space, all of it is one piece
+        for run in WHITE.finditer(chunk) if WHITE.search(chunk, 1) else ():  # cut in or after white space, all of it is one piece
             own = self._by_character(run.group())
             counts[run.start() + 1 : run.end() + 1] = [before[run.start()] + n for n in own]
         return counts
@@ -136,9 +142,10 @@ class PrefixCounter:
         if (own := self.known.get(piece)) is None:
             if len(self.known) > 300_000:
                 self.known.clear()
-            counts = self.piece(piece.encode("utf-8", "replace"))
-            ends = range(1, len(counts)) if piece.isascii() else accumulate(len(c.encode("utf-8", "replace")) for c in piece)
-            self.known[piece] = own = array("i", [counts[end] for end in ends])
+            own = self.piece(piece.encode("utf-8", "replace"))[1:]
+            if not piece.isascii():
+                own = [own[end - 1] for end in accumulate(len(c.encode("utf-8", "replace")) for c in piece)]
+            self.known[piece] = own = array("i", own)
         return own
 
 
