@@ -70,16 +70,19 @@ class PrefixCounter:
         """Whether the two tokens are the encoding of their joined bytes."""
         if len(self.fits) > 2_000_000:
             self.fits.clear()
-        pair = [self.tokens[left], self.tokens[right]]
-        word = b"".join(pair)
+        word = self.tokens[left] + self.tokens[right]
         parts = [word[i : i + 1] for i in range(len(word))]
-        while len(parts) > 1:
-            ranks = [self.ranks.get(p, NONE) for p in zip(parts, parts[1:])]
-            if (low := min(ranks)) == NONE:
-                break
+        ranks = [self.ranks.get(p, NONE) for p in zip(parts, parts[1:])]
+        edge, fit = len(self.tokens[left]), True  # the right token begins at parts[edge]
+        while fit and ranks and (low := min(ranks)) != NONE:
             i = ranks.index(low)
+            fit = i != edge - 1  # no merge may cross the edge
+            edge -= i < edge
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        self.fits[left << 32 | right] = fit = parts == pair
+            del ranks[i]
+            for j in range(max(0, i - 1), min(i + 1, len(ranks))):
+                ranks[j] = self.ranks.get((parts[j], parts[j + 1]), NONE)
+        self.fits[left << 32 | right] = fit = fit and edge == 1 and len(parts) == 2
         return fit
 
     def piece(self, data: bytes) -> list[int]:
