@@ -69,6 +69,28 @@ def test_each_row_of_a_large_table_finds_itself(spark):
     assert len(got) == 50 and all(r.nb_window_id == r.window_id and r.distance == 0 for r in got)
 
 
+@pytest.mark.parametrize("metric", L.METRICS)
+def test_quick_search_gives_the_exact_order(metric):
+    rng = np.random.default_rng(11)
+    r = rng.normal(size=(300, 40)) * 10.0 ** rng.integers(-3, 9, 40)  # coordinates of very different size
+    r[200:210] = r[5]
+    q = np.concatenate([r[:8], rng.normal(size=(5, 40)), np.full((1, 40), 1e60)])
+    exact = L._distances(q, r, metric)
+    want = np.argsort(exact, axis=1, kind="stable")[:, :12]
+    places, distances = L._nearest_rows(q, r, 12, metric)
+    assert np.array_equal(places, want)
+    assert np.array_equal(distances, np.take_along_axis(exact, want, axis=1))
+
+
+def test_distances_come_from_a_matrix_product(monkeypatch):
+    """Only rows that may be among the nearest are compared value by value."""
+    compared, exact = [], L._distances
+    monkeypatch.setattr(L, "_distances", lambda q, r, metric: compared.append(len(q) * len(r)) or exact(q, r, metric))
+    x = np.random.default_rng(1).normal(size=(2000, 369))
+    L._nearest_rows(x[:50], x, 3, "euclidean")
+    assert sum(compared) < 50 * 10
+
+
 def test_pca_shares_match_numpy(spark):
     folder = tables_dir("sf0.01")
     train = [r for r in learning.standardized(spark, folder).collect() if r.split == "train"]
