@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import tables_dir
+from vireo.operators import signal as G
 from vireo.plans import learning, signal
+from vireo.sources.tables import SENSOR_CHANNELS
 
 AXES = ["acc", "gyro", "mag"]
 
@@ -213,3 +217,18 @@ def test_all_feature_values_match_plain_formulas():
         for a, b in FX.CORRELATION_PAIRS:
             want.append(0.0 if flat[a] or flat[b] else np.corrcoef(ch[a], ch[b])[0, 1])
         assert np.allclose(got[i], want, rtol=1e-6, atol=1e-7), [(n, g, w) for n, g, w in zip(FX.feature_names(), got[i], want) if not np.isclose(g, w, rtol=1e-6, atol=1e-7)][:5]
+
+
+def test_windows_are_computed_in_small_slices(spark, monkeypatch):
+    """Features, spectra and resampled values of many windows never take more than one slice of them at a time."""
+    row = F.transform(F.sequence(F.lit(0), F.lit(19)), lambda i: F.sin(i * F.col("id")))
+    wins = spark.range(0, 700, 1, 1).select(
+        F.lit(1).cast("long").alias("recording_id"), F.col("id").alias("window_id"), F.lit(1).alias("participant_id"),
+        F.lit(1).alias("device_id"), F.lit(1).alias("activity"), *[row.alias(c) for c in SENSOR_CHANNELS])
+    batch = pa.RecordBatch.from_pydict({"id": list(range(700))})
+    assert [b.num_rows for b in G._slices([batch])] == [256, 256, 188]
+    for made, rows in ((G.feature_table(wins), 700), (G.spectral_features(wins), 700 * 12), (G.resample_windows(wins), 700)):
+        assert made.count() == rows
+    x = np.sin(np.arange(20) * 699)
+    got = G.resample_windows(wins).where("window_id = 699").first().acc_x
+    assert np.allclose(got, np.interp(np.arange(150) * 5 / 150, np.arange(20) / 50, x))
