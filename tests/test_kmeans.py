@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.support import tables_dir
+from vireo.operators import learning as L
 from vireo.plans import learning
 from vireo.plans.sensors import clean_magnitudes
 
@@ -51,3 +52,15 @@ def test_kmeans_outliers_use_the_95th_percentile(spark):
     thr = rows[0].threshold
     assert thr == pytest.approx(np.quantile(d, 0.95), rel=1e-9)
     assert all(r.outlier == (r.distance > thr) for r in rows)
+
+
+def test_resting_starts_take_no_part_in_later_steps(spark, monkeypatch):
+    """Starts come to rest at different times; only the others are computed again."""
+    taken, step = [], L._lloyd_step
+    monkeypatch.setattr(L, "_lloyd_step", lambda cols, centres, starts: taken.append(len(starts)) or step(cols, centres, starts))
+    x = np.random.default_rng(2).normal(size=(400, 2))
+    centres, cost = L.kmeans_best(spark.createDataFrame(x.tolist(), "a double, b double"), ["a", "b"], k=3, starts=6)
+    assert taken[0] == taken[-1] == 6 and min(taken) < 6  # the last step reports the cost of all
+    d2 = ((x[:, None, :] - np.array(centres)[None]) ** 2).sum(2)
+    assert cost == pytest.approx(d2.min(1).sum())
+    assert np.allclose([x[d2.argmin(1) == c].mean(0) for c in range(3)], centres)
