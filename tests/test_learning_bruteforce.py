@@ -91,6 +91,15 @@ def test_distances_come_from_a_matrix_product(monkeypatch):
     assert sum(compared) < 50 * 10
 
 
+@pytest.mark.parametrize("job", [learning.knn_activity_classify])
+def test_all_training_windows_take_part(spark, monkeypatch, job):
+    folder = tables_dir("sf0.01")
+    want = sorted(job(spark, folder).collect())
+    monkeypatch.setattr(L, "BLOCK_REFERENCES", 30)
+    monkeypatch.setattr(L, "MOST_REFERENCES", 10)
+    assert sorted(job(spark, folder).collect()) == want
+
+
 def test_pca_shares_match_numpy(spark):
     folder = tables_dir("sf0.01")
     train = [r for r in learning.standardized(spark, folder).collect() if r.split == "train"]
