@@ -91,13 +91,13 @@ def test_distances_come_from_a_matrix_product(monkeypatch):
     assert sum(compared) < 50 * 10
 
 
-@pytest.mark.parametrize("job", [learning.knn_activity_classify])
+@pytest.mark.parametrize("job", [learning.knn_activity_classify, learning.knn_tune_k])
 def test_all_training_windows_take_part(spark, monkeypatch, job):
     folder = tables_dir("sf0.01")
-    want = sorted(job(spark, folder).collect())
+    want = sorted(job(spark, folder).collect(), key=str)
     monkeypatch.setattr(L, "BLOCK_REFERENCES", 30)
     monkeypatch.setattr(L, "MOST_REFERENCES", 10)
-    assert sorted(job(spark, folder).collect()) == want
+    assert sorted(job(spark, folder).collect(), key=str) == want
 
 
 def test_pca_shares_match_numpy(spark):
