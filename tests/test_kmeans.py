@@ -64,3 +64,16 @@ def test_resting_starts_take_no_part_in_later_steps(spark, monkeypatch):
     d2 = ((x[:, None, :] - np.array(centres)[None]) ** 2).sum(2)
     assert cost == pytest.approx(d2.min(1).sum())
     assert np.allclose([x[d2.argmin(1) == c].mean(0) for c in range(3)], centres)
+
+
+def test_points_in_cells_are_added_up_like_single_points():
+    rng = np.random.default_rng(3)
+    centres = rng.normal(0, 30, (5, 3))
+    x = np.concatenate([c + rng.normal(0, 2, (4000, 3)) for c in centres] + [rng.normal(0, 30, (1011, 3))])
+    order = L._in_cells(x)
+    assert sorted(order) == list(range(len(x)))
+    x = x[order]
+    d2 = ((x[:, None, :] - centres[None]) ** 2).sum(2)
+    near = d2.argmin(1)
+    want = [[*x[near == j].sum(0), d2[near == j, j].sum(), (near == j).sum()] for j in range(5)]
+    np.testing.assert_allclose(L._cell_totals(x, L._cells(x), centres), want, rtol=1e-9)
