@@ -232,3 +232,25 @@ def test_windows_are_computed_in_small_slices(spark, monkeypatch):
     x = np.sin(np.arange(20) * 699)
     got = G.resample_windows(wins).where("window_id = 699").first().acc_x
     assert np.allclose(got, np.interp(np.arange(150) * 5 / 150, np.arange(20) / 50, x))
+
+
+def test_windows_of_long_and_short_series(spark):
+    """Series longer than one part, with gaps in ``seq`` and two activities, among shorter ones (made up for the test)."""
+    rng = np.random.default_rng(3)
+    rows, want = [], {}
+    for series, size in ((1, 9000), (2, 260), (3, 249), (4, 20500), (5, 4096)):
+        seq = np.cumsum(rng.integers(1, 4, size)) if series != 5 else np.arange(size)
+        activity = np.where(np.arange(size) < size // 2 + 7, 1, 2)
+        value = rng.normal(size=size)
+        rows += zip([series] * size, seq.tolist(), activity.tolist(), value.tolist())
+        for k in range((size - 250) // 125 + 1 if size >= 250 else 0):
+            own = slice(k * 125, k * 125 + 250)
+            if len(set(activity[own])) == 1:
+                want[series, k] = (activity[own][0], value[own].tolist())
+    rng.shuffle(rows)
+    samples = spark.createDataFrame(pa.table(dict(zip(("recording_id", "seq", "activity", "v"), map(list, zip(*[(int(a), int(b), int(c), d) for a, b, c, d in rows]))))))
+    samples = samples.select("recording_id", "seq", "activity", F.lit(1).alias("participant_id"), F.lit(2).alias("device_id"), *[F.col("v").alias(c) for c in SENSOR_CHANNELS])
+    wins = G.windows_by_count(samples)
+    assert "collect_list" not in wins._jdf.queryExecution().toString()  # samples are not copied for each window
+    got = {(r.recording_id, r.window_id): (r.activity, r.acc_x) for r in wins.collect()}
+    assert got == want
