@@ -254,3 +254,16 @@ def test_windows_of_long_and_short_series(spark):
     assert "collect_list" not in wins._jdf.queryExecution().toString()  # samples are not copied for each window
     got = {(r.recording_id, r.window_id): (r.activity, r.acc_x) for r in wins.collect()}
     assert got == want
+
+
+def test_nearest_rows_by_quick_measures_are_exact():
+    """Rows far from the origin and close to each other, where single precision alone would choose wrongly."""
+    from vireo.operators import learning as L
+
+    rng = np.random.default_rng(4)
+    for offset in (0.0, 1e3):
+        r, q = rng.normal(size=(3000, 40)) + offset, rng.normal(size=(50, 40)) + offset
+        places, distances = L._nearest_rows(q, r, 5, "euclidean")
+        exact = np.sqrt(((q[:, None] - r) ** 2).sum(axis=2))
+        assert (places == np.argsort(exact, axis=1, kind="stable")[:, :5]).all()
+        assert np.allclose(distances, np.sort(exact, axis=1)[:, :5], rtol=1e-12)
