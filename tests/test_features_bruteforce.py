@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import tables_dir
+from vireo.functions import features as FX
 from vireo.operators import signal as G
 from vireo.plans import learning, signal
 from vireo.sources.tables import SENSOR_CHANNELS
@@ -267,3 +268,15 @@ def test_nearest_rows_by_quick_measures_are_exact():
         exact = np.sqrt(((q[:, None] - r) ** 2).sum(axis=2))
         assert (places == np.argsort(exact, axis=1, kind="stable")[:, :5]).all()
         assert np.allclose(distances, np.sort(exact, axis=1)[:, :5], rtol=1e-12)
+
+
+def test_channels_of_few_windows_are_described_together(monkeypatch):
+    """Live windows differ in length, so that often only a few can be described at once."""
+    rng = np.random.default_rng(5)
+    raw = {f"{s}_{a}": rng.normal(size=(3, 50)) for s in FX.SENSORS for a in "xyz"}
+    calls, temporal = [], FX.temporal
+    monkeypatch.setattr(FX, "temporal", lambda x: calls.append(len(x)) or temporal(x))
+    got = FX.feature_vectors(raw, 50.0)
+    assert calls == [3 * len(FX.CHANNELS)]
+    first = len(FX.TEMPORAL_STATS) * FX.CHANNELS.index("gyro_y")
+    np.testing.assert_allclose(got[:, first:first + len(FX.TEMPORAL_STATS)], temporal(raw["gyro_y"]))
