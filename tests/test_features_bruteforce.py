@@ -280,3 +280,26 @@ def test_channels_of_few_windows_are_described_together(monkeypatch):
     assert calls == [3 * len(FX.CHANNELS)]
     first = len(FX.TEMPORAL_STATS) * FX.CHANNELS.index("gyro_y")
     np.testing.assert_allclose(got[:, first:first + len(FX.TEMPORAL_STATS)], temporal(raw["gyro_y"]))
+
+
+def test_time_windows_with_samples_of_long_and_short_recordings(spark):
+    """Made-up recordings in which samples lack and activities change; the first spans several parts."""
+    rng = np.random.default_rng(6)
+    rows = []
+    for recording, n in ((1, 4000), (2, 130), (3, 30)):
+        at = np.sort(rng.choice(n * 2, size=n, replace=False)) * 50.0 + 1000.0 * recording
+        rows += [(recording, float(t), 1 + i // 700 % 3, *map(float, rng.normal(size=3))) for i, t in enumerate(at)]
+    want = {}
+    for recording in (1, 2, 3):
+        own = [r for r in rows if r[0] == recording]
+        t0, t1 = own[0][1], own[-1][1]
+        for k in range(int((t1 - t0) // 2500) + 1):
+            start = t0 + k * 2500
+            inside = [r for r in own if start <= r[1] < start + 5000]
+            if start + 5000 < t1 and len(inside) > 20 and len({r[2] for r in inside}) == 1:
+                want[recording, k] = (start, len(inside), inside[0][2], [r[3] for r in inside])
+    samples = spark.createDataFrame(rows[::-1], "recording_id long, ts_ms double, activity int, acc_x double, acc_y double, acc_z double")
+    wins = G.windows_by_time(samples, channels=("acc_x",))
+    assert "collect_list" not in wins._jdf.queryExecution().toString()  # samples are not copied for each window
+    assert {(r.recording_id, r.window_id): (r.start_ms, r.rows, r.activity, r.acc_x) for r in wins.collect()} == want
+    assert max(k for _, k in want) > G.PART_WINDOWS
